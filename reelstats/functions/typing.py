@@ -1,0 +1,84 @@
+"""Strict typing of raw strings, as JVM-side column expressions.
+
+Everything here is a built-in Spark expression, so it stays inside whole-stage
+codegen and never fails a row: bad input becomes NULL.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A counter is an optional sign and decimal digits, with surrounding white space.
+COUNTER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
+
+# The only accepted publish-time form: YYYY-MM-DDTHH:MM:SSZ, read as UTC.
+PUBLISH_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+
+# Parse format for the accepted form; 'X' reads the trailing 'Z' as offset zero, so
+# the instant does not depend on the session time zone or its daylight-saving gaps.
+PUBLISH_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
+
+INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
+
+
+def _col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def strict_integer(c: str | Column, type_name: str = "int") -> Column:
+    """Sign and digits within the range of ``type_name`` (int or bigint), else NULL.
+
+    '12.7', '1e3', '', 'n/a' and out-of-range values give NULL.
+    """
+    return F.regexp_extract(_col(c), COUNTER_PATTERN, 1).try_cast(type_name)
+
+
+def strict_number(c: str | Column) -> Column:
+    """A digit string as a 38-digit decimal, for ordering counters of any size."""
+    return F.regexp_extract(_col(c), COUNTER_PATTERN, 1).try_cast("decimal(38,0)")
+
+
+def is_strict_integer(c: str | Column, type_name: str = "int") -> Column:
+    """True when ``c`` types under :func:`strict_integer`; NULL input gives false."""
+    return strict_integer(c, type_name).isNotNull()
+
+
+def strict_utc_timestamp(c: str | Column) -> Column:
+    """Parse exactly YYYY-MM-DDTHH:MM:SSZ as a UTC instant; anything else is NULL.
+
+    Fractional seconds, numeric offsets, missing parts and impossible dates or
+    times (Feb 30, second 60) give NULL.
+    """
+    c = _col(c)
+    return F.when(c.rlike(PUBLISH_TIME_PATTERN), F.try_to_timestamp(c, F.lit(PUBLISH_TIME_FORMAT)))
+
+
+def default_zero(c: str | Column) -> Column:
+    """The raw counter with NULL replaced by the string '0' (other text unchanged)."""
+    return F.coalesce(_col(c), F.lit("0"))
+
+
+def engagement_rate(likes: str | Column, comments: str | Column, views: str | Column) -> Column:
+    """(likes + comments) / views as a double.
+
+    The sum is widened to 64 bits first, so two counters near the 32-bit maximum
+    do not overflow. NULL when views is 0 or any input is NULL; not rounded.
+    """
+    numerator = _col(likes).cast("long") + _col(comments).cast("long")
+    return F.try_divide(numerator.cast("double"), _col(views).cast("double"))
+
+
+def is_blank(c: str | Column) -> Column:
+    """Non-NULL text that is empty or only white space."""
+    return _col(c).rlike(r"^\s*$")
+
+
+# A path segment 'run_date=YYYY-MM-DD' in a landed file path.
+RUN_DATE_SEGMENT = r"(?:^|/)run_date=([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)"
+
+
+def run_date_from_path(path: str | Column) -> Column:
+    """The run date of a landed file path, NULL when absent or not a real date."""
+    text = F.regexp_extract(_col(path), RUN_DATE_SEGMENT, 1)
+    return F.when(text != "", F.try_to_date(text, F.lit("yyyy-MM-dd")))
