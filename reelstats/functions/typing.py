@@ -81,4 +81,4 @@ RUN_DATE_SEGMENT = r"(?:^|/)run_date=([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)"
 def run_date_from_path(path: str | Column) -> Column:
     """The run date of a landed file path, NULL when absent or not a real date."""
     text = F.regexp_extract(_col(path), RUN_DATE_SEGMENT, 1)
-    return F.when(text != "", F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
