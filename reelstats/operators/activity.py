@@ -62,23 +62,47 @@ def collector_sessions(pages: DataFrame, gap_minutes: int = 10) -> DataFrame:
     """Listing requests grouped per channel into sessions split by gaps over
     ``gap_minutes``; one row per session with its pages, items and distinct videos.
 
-    Sessions need each channel's requests in time order, so this is a window per
-    channel over listing responses (one row per API page, not per video).
+    Session starts are found on distinct fetch times (so requests at one instant
+    share a session) ordered within (channel, UTC day); the previous day's last
+    request and the latest earlier session start cross day boundaries through
+    per-day aggregates and windows over each channel's days. A channel with a third
+    of all requests is thus spread over its days rather than sorted in one task.
     """
-    w = Window.partitionBy("request_channel_id").orderBy("fetched_at")
-    gap = F.unix_micros("fetched_at") - F.unix_micros(F.lag("fetched_at").over(w))
-    starts = pages.withColumn(
-        "_new", F.when(gap.isNull() | (gap > gap_minutes * 60_000_000), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    keys = ["request_channel_id", "_session"]
-    sessions = numbered.groupBy(*keys).agg(
-        F.min("fetched_at").alias("session_start"), F.max("fetched_at").alias("session_end"),
-        F.count("*").alias("pages"), F.sum(F.size("items")).cast("long").alias("items"))
-    videos = (numbered.select(*keys, F.explode("items.id.videoId").alias("v"))
+    from reelstats.operators.history import utc_day
+
+    channel = "request_channel_id"
+    gap_limit = gap_minutes * 60_000_000
+    times = pages.select(channel, "fetched_at").distinct().withColumn("_day", utc_day("fetched_at"))
+    in_day = Window.partitionBy(channel, "_day").orderBy("fetched_at")
+    days = Window.partitionBy(channel).orderBy("_day")
+
+    day_last = times.groupBy(channel, "_day").agg(F.max("fetched_at").alias("_last"))
+    day_prev = day_last.select(channel, "_day", F.lag("_last").over(days).alias("_prev_day"))
+    marked = (times.withColumn("_prev", F.lag("fetched_at").over(in_day))
+              .join(day_prev, [channel, "_day"], "left"))
+    prev = F.coalesce("_prev", "_prev_day")
+    is_start = prev.isNull() | (F.unix_micros("fetched_at") - F.unix_micros(prev) > gap_limit)
+    marked = marked.withColumn("_start", F.when(is_start, F.col("fetched_at")))
+
+    running = in_day.rowsBetween(Window.unboundedPreceding, 0)
+    marked = marked.withColumn("_same_day", F.last("_start", ignorenulls=True).over(running))
+    day_start = marked.groupBy(channel, "_day").agg(F.max("_start").alias("_latest"))
+    before = days.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = day_start.select(channel, "_day",
+                               F.last("_latest", ignorenulls=True).over(before).alias("_earlier"))
+    session_of = (marked.join(earlier, [channel, "_day"], "left")
+                  .select(channel, "fetched_at",
+                          F.coalesce("_same_day", "_earlier").alias("session_start")))
+
+    tagged = pages.join(session_of, [channel, "fetched_at"])
+    keys = [channel, "session_start"]
+    sessions = tagged.groupBy(*keys).agg(
+        F.max("fetched_at").alias("session_end"), F.count("*").alias("pages"),
+        F.sum(F.size("items")).cast("long").alias("items"))
+    videos = (tagged.select(*keys, F.explode("items.id.videoId").alias("v"))
               .groupBy(*keys).agg(F.count_distinct("v").alias("videos")))
     return (sessions.join(videos, keys, "left")
-            .select("request_channel_id", "session_start", "session_end", "pages", "items",
+            .select(channel, "session_start", "session_end", "pages", "items",
                     F.coalesce("videos", F.lit(0)).alias("videos")))
 
 

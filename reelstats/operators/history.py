@@ -3,9 +3,9 @@ fastest growers, and the as-of join of records to statistics.
 
 Latest-value and per-day questions are aggregates of ``max(struct(time, tiebreak,
 values))``, combined map-side, so a video looked up a third of the time is never
-gathered into one task. Questions about consecutive order (versions, day-over-day
-change, as-of lookup) run a window per video over rows that aggregates have already
-reduced where possible.
+gathered into one task. Questions about consecutive order (versions, as-of lookup)
+order rows within (video, UTC day) and carry values across days through per-day
+aggregates; windows over a video's days see at most one row per day.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from reelstats.operators.listing import extract_statistics, non_empty
 
 COUNTERS = ["view_count", "like_count", "comment_count"]
 
+MICROS_PER_DAY = 86_400_000_000
+
 
 def typed_lookups(responses: DataFrame, strict_views: bool = False) -> DataFrame:
     """First-item id and 64-bit counters of every non-empty response.
@@ -39,37 +41,59 @@ def latest_statistics(responses: DataFrame) -> DataFrame:
     return best.select("video_id", "b.response_id", "b.fetched_at", *[f"b.{c}" for c in COUNTERS])
 
 
+def utc_day(ts: str) -> F.Column:
+    """The UTC calendar day of a timestamp, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def counter_history(responses: DataFrame) -> DataFrame:
     """Validity intervals of each video's (views, likes, comments) versions.
 
     Consecutive lookups with equal counters (NULL equal to NULL) form one version;
     a version that comes back after another is a new row.
+
+    Order-dependent steps run per (video, UTC day) instead of per video, so a video
+    looked up a third of the time is spread over its days. The previous day's last
+    counters and the next day's first version start are carried across day
+    boundaries through per-day aggregates and a window over each video's days,
+    whose size is bounded by the number of days, not by the lookups.
     """
     stats = typed_lookups(responses).select(
         "video_id", "fetched_at", "response_id",
         F.col("view_count").alias("views"), F.col("like_count").alias("likes"),
         F.col("comment_count").alias("comments"))
-    w = Window.partitionBy("video_id").orderBy("fetched_at", "response_id")
-    prev = F.lag(F.struct("views", "likes", "comments")).over(w)
-    current = F.struct("views", "likes", "comments")
-    changed = F.when(prev.isNull() | ~prev.eqNullSafe(current), 1).otherwise(0)
-    marked = stats.withColumn("_chg", changed)
-    marked = marked.withColumn("_version", F.sum("_chg").over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    versions = marked.where(F.col("_chg") == 1).select(
-        "video_id", F.col("fetched_at").alias("valid_from"), "views", "likes", "comments",
-        "_version")
-    wv = Window.partitionBy("video_id").orderBy("_version")
-    nxt = F.lead("valid_from").over(wv)
-    return versions.select("video_id", "valid_from", nxt.alias("valid_to"), "views", "likes",
-                           "comments", nxt.isNull().alias("is_current"))
+    stats = stats.withColumns({"_day": utc_day("fetched_at"),
+                               "_cur": F.struct("views", "likes", "comments")})
+    in_day = Window.partitionBy("video_id", "_day").orderBy("fetched_at", "response_id")
+    days = Window.partitionBy("video_id").orderBy("_day")
+
+    day_last = stats.groupBy("video_id", "_day").agg(
+        F.max(F.struct("fetched_at", "response_id", "_cur")).alias("_last"))
+    day_prev = day_last.select("video_id", "_day",
+                               F.lag(F.col("_last._cur")).over(days).alias("_prev_day"))
+    rows = (stats.withColumn("_prev_in", F.lag("_cur").over(in_day))
+            .withColumn("_first", F.row_number().over(in_day) == 1)
+            .join(day_prev, ["video_id", "_day"], "left"))
+    prev = F.when(F.col("_first"), F.col("_prev_day")).otherwise(F.col("_prev_in"))
+    starts = rows.where(prev.isNull() | ~prev.eqNullSafe(F.col("_cur"))).select(
+        "video_id", "_day", "fetched_at", "response_id", "views", "likes", "comments")
+
+    starts = starts.withColumn("_next_in", F.lead("fetched_at").over(in_day))
+    day_first = starts.groupBy("video_id", "_day").agg(
+        F.min(F.struct("fetched_at", "response_id")).alias("_f"))
+    next_day = day_first.select("video_id", "_day",
+                                F.lead(F.col("_f.fetched_at")).over(days).alias("_next_day"))
+    valid_to = F.coalesce("_next_in", "_next_day")
+    return (starts.join(next_day, ["video_id", "_day"], "left")
+            .select("video_id", F.col("fetched_at").alias("valid_from"), valid_to.alias("valid_to"),
+                    "views", "likes", "comments", valid_to.isNull().alias("is_current")))
 
 
 def view_growth_daily(responses: DataFrame) -> DataFrame:
     """Per video and UTC day, the day's last view count and the change since the
     previous day with data."""
     stats = typed_lookups(responses, strict_views=True)
-    daily = stats.groupBy("video_id", F.to_date("fetched_at").alias("day")).agg(
+    daily = stats.groupBy("video_id", utc_day("fetched_at").alias("day")).agg(
         F.max(F.struct("fetched_at", "response_id", "view_count")).alias("b"))
     daily = daily.select("video_id", "day", F.col("b.view_count").alias("views"))
     w = Window.partitionBy("video_id").orderBy("day")
@@ -94,29 +118,42 @@ def fastest_growing_videos(responses: DataFrame, days: int = 30, k: int = 20) ->
 def stats_asof_records(records: DataFrame, responses: DataFrame) -> DataFrame:
     """Every record (non-NULL id) with the latest lookup fetched at or before it landed.
 
-    Records and lookups are unioned into one time line per video; a running
-    ``last(..., ignorenulls)`` carries the newest lookup forward to each record.
-    Lookups sort before records at equal times and by response id among
+    Within each (video, UTC day), records and lookups form one time line and a
+    running ``last(..., ignorenulls)`` carries the newest lookup forward to each
+    record; lookups sort before records at equal times and by response id among
     themselves, so ties go to the larger response id and a lookup at the landing
-    instant counts.
+    instant counts. A record with no lookup earlier that day takes the last lookup
+    of the latest earlier day, found with per-day aggregates and a window over the
+    video's days. No step orders a whole video's rows in one task.
     """
+    stat_type = "struct<response_id:bigint,fetched_at:timestamp,views:bigint>"
     left = records.where(F.col("video_id").isNotNull()).select(
         "video_id", "source_file", "landed_at", "view_count",
         F.col("landed_at").alias("_t"), F.lit(1).alias("_side"),
-        F.lit(None).cast("long").alias("_rid"),
-        F.lit(None).cast("struct<response_id:bigint,fetched_at:timestamp,views:bigint>")
-        .alias("_stat"))
+        F.lit(None).cast("long").alias("_rid"), F.lit(None).cast(stat_type).alias("_stat"))
     stats = typed_lookups(responses).where(F.col("video_id").isNotNull())
     right = stats.select(
         "video_id", F.lit(None).cast("string").alias("source_file"),
         F.lit(None).cast("timestamp").alias("landed_at"), F.lit(None).cast("string").alias("view_count"),
         F.col("fetched_at").alias("_t"), F.lit(0).alias("_side"), F.col("response_id").alias("_rid"),
         F.struct("response_id", "fetched_at", F.col("view_count").alias("views")).alias("_stat"))
-    timeline = left.unionByName(right)
-    w = (Window.partitionBy("video_id").orderBy("_t", "_side", "_rid")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    carried = timeline.withColumn("_last", F.last("_stat", ignorenulls=True).over(w))
-    return carried.where(F.col("_side") == 1).select(
+    timeline = left.unionByName(right).withColumn("_day", utc_day("_t"))
+
+    in_day = (Window.partitionBy("video_id", "_day").orderBy("_t", "_side", "_rid")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    carried = timeline.withColumn("_same_day", F.last("_stat", ignorenulls=True).over(in_day))
+
+    latest = F.max(F.when(F.col("_side") == 0, F.struct("_t", "_rid", "_stat")))
+    per_day = (timeline.groupBy("video_id", "_day").agg(latest.alias("_m"))
+               .select("video_id", "_day", F.col("_m._stat").alias("_day_last")))
+    before = (Window.partitionBy("video_id").orderBy("_day")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    earlier = per_day.select("video_id", "_day",
+                             F.last("_day_last", ignorenulls=True).over(before).alias("_earlier"))
+    matched = (carried.where(F.col("_side") == 1)
+               .join(earlier, ["video_id", "_day"], "left")
+               .withColumn("_last", F.coalesce("_same_day", "_earlier")))
+    return matched.select(
         "video_id", "source_file", "landed_at", "view_count",
         F.col("_last.response_id").alias("stat_response_id"),
         F.col("_last.fetched_at").alias("stat_fetched_at"),
