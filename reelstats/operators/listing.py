@@ -91,9 +91,22 @@ def attach_statistics(items: DataFrame, best: DataFrame) -> DataFrame:
     return joined.withColumn("has_statistics", F.coalesce("has_statistics", F.lit(False)))
 
 
-def join_statistics(items: DataFrame, best: DataFrame) -> DataFrame:
-    """Items with their chosen counters; unmatched items give no row."""
-    return items.join(best.select("video_id", *COUNTER_FIELDS), "video_id", "inner")
+def join_statistics(items: DataFrame, best: DataFrame, on_missing: str = "drop") -> DataFrame:
+    """Items with their chosen counters.
+
+    ``on_missing="drop"`` gives unmatched items no row; ``"error"`` fails the query on
+    the first unmatched item (``raise_error`` inside the filter, so it cannot be
+    pruned away). Unmatched items are never turned into zero counters.
+    """
+    if on_missing == "drop":
+        return items.join(best.select("video_id", *COUNTER_FIELDS), "video_id", "inner")
+    if on_missing != "error":
+        raise ValueError(f"on_missing must be 'drop' or 'error', not {on_missing!r}")
+    attached = attach_statistics(items, best)
+    message = F.concat(F.lit("no statistics for listed video "), F.coalesce("video_id", F.lit("NULL")))
+    checked = attached.where(F.when(F.col("has_statistics"), F.lit(True))
+                             .otherwise(F.raise_error(message).cast("boolean")))
+    return checked.drop("has_statistics")
 
 
 def raw_video_records(matched: DataFrame, *extra: str) -> DataFrame:

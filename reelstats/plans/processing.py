@@ -55,14 +55,24 @@ def publish_processed(raw: DataFrame, processed_path: str, top_path: str, k: int
         F.sum(F.col("view_count").cast("long")).alias("total_views"),
         F.sum(F.col("like_count").cast("long")).alias("total_likes"),
         F.sum(F.col("comment_count").cast("long")).alias("total_comments"))
-    processed.write.mode("overwrite").parquet(processed_path)
+    write_processed_parquet(processed, processed_path)
     m = obs.get
     written = spark.read.parquet(processed_path)
-    ranking.top_videos(written, k).coalesce(1).write.mode("overwrite").parquet(top_path)
+    write_top_videos_parquet(ranking.top_videos(written, k), top_path)
     return PublishResult(processed_path, top_path, m["record_count"], m["total_views"],
                          m["total_likes"], m["total_comments"])
 
 
+def write_processed_parquet(df: DataFrame, path: str) -> None:
+    """Replace the processed dataset at ``path`` (unpartitioned)."""
+    df.write.mode("overwrite").parquet(path)
+
+
+def write_top_videos_parquet(df: DataFrame, path: str) -> None:
+    """Replace the top-videos dataset at ``path`` with one small file."""
+    df.coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven raw columns of every video record."""
     return read_table(spark, tables_dir, "video_records", *RAW_FIELDS)
