@@ -106,6 +106,15 @@ def collector_sessions(pages: DataFrame, gap_minutes: int = 10) -> DataFrame:
                     F.coalesce("videos", F.lit(0)).alias("videos")))
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint ``df``; caching it first lets the checkpoint write reuse
+    the computed rows instead of computing them a second time."""
+    cached = df.persist()
+    saved = cached.checkpoint()
+    cached.unpersist()
+    return saved
+
+
 def pagination_chains(pages: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """Follow each first page's continuation tokens and report the chain.
 
@@ -135,7 +144,7 @@ def pagination_chains(pages: DataFrame, checkpoint_every: int = 4) -> DataFrame:
         F.col("response_id").alias("cur_id"), F.lit(1).alias("pages"),
         F.col("n_items").alias("items"), F.array("response_id").alias("visited"),
         F.lit(None).cast("boolean").alias("complete"))
-    done = None
+    finished_parts = []
     step = 0
     while True:
         nxt = chains.join(step_table, "cur_id", "left")
@@ -144,19 +153,24 @@ def pagination_chains(pages: DataFrame, checkpoint_every: int = 4) -> DataFrame:
         cycle = F.array_contains("visited", F.col("succ_id"))
         resolved = nxt.withColumn("complete", F.when(ended_ok, True)
                                   .when(no_match | cycle, False))
-        finished = resolved.where(F.col("complete").isNotNull()).select(
-            "start_response_id", "request_channel_id", "pages", "items", "complete")
-        done = finished if done is None else done.unionByName(finished)
+        finished_parts.append(resolved.where(F.col("complete").isNotNull()).select(
+            "start_response_id", "request_channel_id", "pages", "items", "complete"))
         chains = resolved.where(F.col("complete").isNull()).select(
             "start_response_id", "request_channel_id", F.col("succ_id").alias("cur_id"),
             (F.col("pages") + 1).alias("pages"), (F.col("items") + F.col("succ_items")).alias("items"),
             F.array_append("visited", F.col("succ_id")).alias("visited"), "complete")
         step += 1
         if step % checkpoint_every == 0:
-            chains = chains.checkpoint()
-            done = done.checkpoint()
-        if chains.isEmpty():
-            break
+            # Save the open chains in the shared checkpoint folder: this cuts the
+            # lineage, and the emptiness test then scans only the saved rows. No
+            # action runs between checkpoints.
+            chains = _saved(chains)
+            if chains.isEmpty():
+                break
+    done = finished_parts[0]
+    for part in finished_parts[1:]:
+        done = done.unionByName(part)
+    done = _saved(done)
     step_table.unpersist()
     return done.select("start_response_id", "request_channel_id",
                        F.col("pages").cast("int"), F.col("items").cast("long"), "complete")

@@ -18,5 +18,6 @@ def hashtags(description: F.Column) -> F.Column:
 
 def hashtag_counts(processed: DataFrame) -> DataFrame:
     """Per hashtag, how many processed videos use it (each video once per tag)."""
-    tags = processed.select(F.explode(hashtags(F.col("description"))).alias("tag"))
+    with_hash = processed.where(F.instr(F.col("description"), "#") > 0)
+    tags = with_hash.select(F.explode(hashtags(F.col("description"))).alias("tag"))
     return tags.groupBy("tag").agg(F.count("*").alias("videos"))
