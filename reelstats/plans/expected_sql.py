@@ -103,6 +103,11 @@ TOP_VIDEOS_SQL = _PROCESSED + f"""
 SELECT {_PROCESSED_COLUMNS} FROM processed
 ORDER BY like_count DESC NULLS LAST, video_id ASC NULLS LAST LIMIT 10"""
 
+TOP_VIDEOS_BY_RATE_SQL = _PROCESSED + f"""
+SELECT {_PROCESSED_COLUMNS} FROM processed
+WHERE view_count >= 1000 AND engagement_rate IS NOT NULL
+ORDER BY engagement_rate DESC, video_id ASC NULLS LAST LIMIT 10"""
+
 _CHECKED = _PROCESSED + """,
 checked AS (
   SELECT *, coalesce(concat_ws(',',
@@ -244,6 +249,13 @@ SELECT i.request_channel_id AS channel_id, i.video_id, i.title, i.description, i
 FROM items_flat i JOIN best b ON i.video_id = b.video_id
 WHERE i.kind = 'media#video' AND i.channel_id = i.request_channel_id"""
 
+UNMATCHED_LISTINGS_PER_CHANNEL_SQL = f"""WITH {_ITEMS}, {_STATS}
+SELECT i.request_channel_id AS channel_id, count(*) AS listed,
+       count(b.video_id) AS matched, count(*) - count(b.video_id) AS unmatched
+FROM items_flat i LEFT JOIN best b ON i.video_id = b.video_id
+WHERE i.kind = 'media#video' AND i.video_id IS NOT NULL AND i.channel_id = i.request_channel_id
+GROUP BY i.request_channel_id"""
+
 MISSING_STATISTICS_SQL = f"""WITH {_ITEMS}, {_STATS}
 SELECT video_id, count(*) AS listings, min(fetched_at) AS first_listed_at,
        count(DISTINCT channel_id) AS channels

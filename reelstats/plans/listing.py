@@ -149,6 +149,16 @@ def collect_all_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select("channel_id", *RAW_FIELDS)
 
 
+def unmatched_listings_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested channel: its own listed video items, how many found statistics and
+    how many did not (the health report of the all-channel collection)."""
+    attached = collect_all_channel_records(listing_pages(spark, tables_dir),
+                                           stat_responses(spark, tables_dir))
+    return attached.groupBy(F.col("request_channel_id").alias("channel_id")).agg(
+        F.count("*").alias("listed"), F.count_if("has_statistics").alias("matched"),
+        F.count_if(~F.col("has_statistics")).alias("unmatched"))
+
+
 def missing_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return listing.missing_statistics(listing_pages(spark, tables_dir),

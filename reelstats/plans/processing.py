@@ -144,6 +144,11 @@ def top_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.top_videos(processed_videos(spark, tables_dir))
 
 
+def top_videos_by_rate(spark: SparkSession, tables_dir: str, min_views: int = 1000) -> DataFrame:
+    """The ten processed videos with the highest engagement rate and enough views."""
+    return ranking.top_by_rate(processed_videos(spark, tables_dir), 10, min_views)
+
+
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = quality.check_constraints(processed_videos(spark, tables_dir))
     return checked.select("video_id", "violations")
