@@ -55,6 +55,7 @@ def hourly_batch(batch: DataFrame, batch_id: int, output: str) -> None:
     pairs = pairs.withColumn("month", F.trunc(F.to_date("window_start"), "month"))
     (pairs.write.mode("overwrite").partitionBy("month")
      .parquet(f"{output}/pairs/batch={batch_id}"))
+    # At most one row per calendar month the batch touches: a proven small side.
     months = pairs.select("month").distinct()
     deltas = spark.read.schema(PAIRS).parquet(f"{output}/pairs")
     touched = deltas.where(F.col("batch") <= batch_id).join(F.broadcast(months), "month",
