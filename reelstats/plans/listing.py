@@ -7,6 +7,7 @@ raw zone as JSON Lines.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +19,8 @@ from reelstats.session import new_work_dir, use_utc
 from reelstats.sources import raw_json
 from reelstats.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "search_pages")
@@ -68,6 +71,8 @@ def collect_channel_videos_to(pages: DataFrame, responses: DataFrame, channel_id
     records, obs = collect_channel_records(pages, responses, channel_id, video_kind)
     raw_json.write_raw_json(records, raw_path)
     m = obs.get
+    log.info("collected %s records; %s listed videos without statistics", m["matched"],
+             m["unmatched"])
     return CollectResult(raw_path, m["matched"], m["unmatched"])
 
 

@@ -9,6 +9,7 @@ lineage.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +20,8 @@ from reelstats.schemas import PROCESSED_FIELDS, RAW_FIELDS
 from reelstats.session import new_work_dir, use_utc
 from reelstats.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def process_videos(raw: DataFrame, keys: tuple[str, ...] = ("video_id",),
                    count_type: str = "int") -> DataFrame:
@@ -59,8 +62,11 @@ def publish_processed(raw: DataFrame, processed_path: str, top_path: str, k: int
     m = obs.get
     written = spark.read.parquet(processed_path)
     write_top_videos_parquet(ranking.top_videos(written, k), top_path)
-    return PublishResult(processed_path, top_path, m["record_count"], m["total_views"],
-                         m["total_likes"], m["total_comments"])
+    result = PublishResult(processed_path, top_path, m["record_count"], m["total_views"],
+                           m["total_likes"], m["total_comments"])
+    log.info("processed %s records: %s views, %s likes, %s comments", result.record_count,
+             result.total_views, result.total_likes, result.total_comments)
+    return result
 
 
 def write_processed_parquet(df: DataFrame, path: str) -> None:
