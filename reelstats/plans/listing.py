@@ -92,7 +92,9 @@ def collect_all_channels_to(pages: DataFrame, responses: DataFrame, raw_path: st
     a per-channel report of listed videos without statistics."""
     attached = collect_all_channel_records(pages, responses, video_kind).persist()
     records = listing.raw_video_records(attached.where("has_statistics"), "channel_id")
-    raw_json.write_raw_json(records, raw_path, partition_by=("channel_id",))
+    # Contiguous (channel, video) ranges per writer: few files, hot channels split.
+    raw_json.write_raw_json(records.repartitionByRange("channel_id", "video_id"), raw_path,
+                            partition_by=("channel_id",))
     report = attached.groupBy("channel_id").agg(
         F.count("*").alias("listed"), F.count_if(~F.col("has_statistics")).alias("unmatched"))
     report.coalesce(1).write.mode("overwrite").parquet(report_path)

@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
     session = build_session("local[4]", app_name="reelstats-tests", shuffle_partitions=4,
                             **{"spark.checkpoint.dir": str(checkpoints)})
     session.sparkContext.setLogLevel("ERROR")
+    from reelstats.sources.jdbc import keep_derby_log_in
+    keep_derby_log_in(session, str(checkpoints))
     yield session
     session.stop()
 
