@@ -23,10 +23,12 @@ log = logging.getLogger(__name__)
 
 
 def listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed listing pages of a table folder."""
     return read_table(spark, tables_dir, "search_pages")
 
 
 def stat_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed statistics lookups of a table folder."""
     return read_table(spark, tables_dir, "stat_responses")
 
 
@@ -105,11 +107,14 @@ def collect_all_channels_to(pages: DataFrame, responses: DataFrame, raw_path: st
 
 
 def flatten_listing_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per listed item with position, owner, kind, id, title, description and
+    publish time."""
     return listing.flatten_listing_items(listing_pages(spark, tables_dir))
 
 
 def filter_channel_videos(spark: SparkSession, tables_dir: str,
                           channel_id: str | None = None) -> DataFrame:
+    """Items of kind video owned by one channel (default: the most requested channel)."""
     pages = listing_pages(spark, tables_dir)
     channel = channel_id if channel_id is not None else busiest_channel(pages)
     return listing.filter_channel_videos(listing.flatten_listing_items(pages), channel)
@@ -123,6 +128,8 @@ def scan_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lookup with its first item's id and counter strings (NULLs for empty
+    lookups)."""
     return listing.extract_statistics(stat_responses(spark, tables_dir))
 
 
@@ -167,16 +174,22 @@ def unmatched_listings_per_channel(spark: SparkSession, tables_dir: str) -> Data
 
 
 def missing_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed video ids no lookup covers, with listing count, first listing time and
+    owners."""
     use_utc(spark)
     return listing.missing_statistics(listing_pages(spark, tables_dir),
                                       stat_responses(spark, tables_dir))
 
 
 def orphan_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Video ids with lookups that were never listed, with lookup count and last fetch
+    time."""
     return listing.orphan_statistics(stat_responses(spark, tables_dir),
                                      listing_pages(spark, tables_dir))
 
 
 def listing_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel: distinct listed ids, recorded ids, ids in both and ids on one side
+    only."""
     records = read_table(spark, tables_dir, "video_records", "channel_id", "video_id")
     return listing.listing_coverage(listing_pages(spark, tables_dir), records)

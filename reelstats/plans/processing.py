@@ -109,44 +109,56 @@ def processed_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def default_missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records with absent counters written as '0' (other text kept, so junk still
+    types to NULL)."""
     return cleaning.default_missing_counts(raw_records(spark, tables_dir))
 
 
 def cast_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's id and its counters typed as 32-bit integers (NULL when not a sign
+    and digits within range)."""
     records = read_table(spark, tables_dir, "video_records", "video_id", "view_count",
                          "like_count", "comment_count")
     return cleaning.cast_counts(records)
 
 
 def parse_publish_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's id, raw publish time and the strict UTC parse of it
+    (``publish_ts``)."""
     use_utc(spark)
     records = read_table(spark, tables_dir, "video_records", "video_id", "publish_time")
     return cleaning.parse_publish_time(records, target="publish_ts")
 
 
 def engagement_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's typed counters and (likes + comments) / views, without
+    deduplication."""
     records = read_table(spark, tables_dir, "video_records", "video_id", "view_count",
                          "like_count", "comment_count")
     return cleaning.with_engagement_rate(cleaning.cast_counts(records))
 
 
 def deduplicate_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed row per video id (NULL ids one group), survivor by the video order."""
     use_utc(spark)
     typed = cleaning.type_raw_records(raw_records(spark, tables_dir))
     return dedup.deduplicate_videos(typed)
 
 
 def count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: videos left after deduplication by id (NULL ids count once)."""
     return metrics.count_records(read_table(spark, tables_dir, "video_records", "video_id"))
 
 
 def engagement_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: 64-bit view, like and comment totals over the deduplicated videos."""
     use_utc(spark)
     typed = cleaning.type_raw_records(raw_records(spark, tables_dir))
     return metrics.engagement_totals(dedup.deduplicate_videos(typed))
 
 
 def top_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most-liked processed videos, ties by video id, all eight columns."""
     return ranking.top_videos(processed_videos(spark, tables_dir))
 
 
@@ -156,26 +168,33 @@ def top_videos_by_rate(spark: SparkSession, tables_dir: str, min_views: int = 10
 
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each processed video's id and the serving-table rules it breaks ('' when valid)."""
     checked = quality.check_constraints(processed_videos(spark, tables_dir))
     return checked.select("video_id", "violations")
 
 
 def violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed rows breaking each serving-table rule, every rule listed, plus 'any'."""
     return quality.violation_counts(quality.check_constraints(processed_videos(spark, tables_dir)))
 
 
 def channel_engagement_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel: videos, view/like/comment totals, mean rate and NULL-rate count over
+    its per-channel survivors."""
     use_utc(spark)
     return metrics.channel_engagement_totals(channel_survivors(spark, tables_dir))
 
 
 def channel_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channels with records ranked by total processed views, with catalog title and
+    country."""
     use_utc(spark)
     channels = read_table(spark, tables_dir, "channels")
     return metrics.channel_leaderboard(channel_survivors(spark, tables_dir), channels)
 
 
 def top_videos_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each channel's ten most-liked survivors with rank, title, counters and rate."""
     use_utc(spark)
     top = ranking.top_per_group(channel_survivors(spark, tables_dir), ["channel_id"])
     return top.select("channel_id", F.col("rank").cast("int"), "video_id", "title",
@@ -183,24 +202,31 @@ def top_videos_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def engagement_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed videos per hundredth of engagement rate (bin 100 for rates of 1 or more,
+    NULL bin for NULL rates)."""
     return metrics.engagement_histogram(processed_videos(spark, tables_dir))
 
 
 def publish_cadence_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel and UTC month of publish time, how many survivors were published."""
     use_utc(spark)
     return metrics.publish_cadence_monthly(channel_survivors(spark, tables_dir))
 
 
 def engagement_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Survivors whose rate is more than three standard deviations from their channel's
+    mean."""
     use_utc(spark)
     return metrics.engagement_anomalies(channel_survivors(spark, tables_dir))
 
 
 def approx_rate_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel: number of non-NULL rates and approximate median and 90th percentile."""
     use_utc(spark)
     return metrics.approx_rate_percentiles(channel_survivors(spark, tables_dir))
 
 
 def approx_distinct_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel: exact record count and estimated number of distinct video ids."""
     records = read_table(spark, tables_dir, "video_records", "channel_id", "video_id")
     return metrics.approx_distinct_videos(records)
