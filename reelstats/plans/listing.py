@@ -67,6 +67,20 @@ def collect_channel_records(pages: DataFrame, responses: DataFrame, channel_id:
     return listing.raw_video_records(attached.where("has_statistics")), obs
 
 
+def join_statistics_reported(items: DataFrame, best: DataFrame) -> tuple[DataFrame, Observation]:
+    """Items joined with their chosen statistics, unmatched items dropped.
+
+    The returned ``Observation`` is part of the query: after its first action it holds
+    ``listed`` and ``unmatched`` item counts, and Spark posts them as the query's
+    observed metrics.
+    """
+    attached = listing.attach_statistics(items, best)
+    obs = Observation("join_statistics")
+    attached = attached.observe(obs, F.count("*").alias("listed"),
+                                F.count_if(~F.col("has_statistics")).alias("unmatched"))
+    return attached.where("has_statistics").drop("has_statistics"), obs
+
+
 def collect_channel_videos_to(pages: DataFrame, responses: DataFrame, channel_id: str | Column,
                               raw_path: str, video_kind: str = listing.VIDEO_KIND) -> CollectResult:
     """Collect one channel and replace the raw zone at ``raw_path`` with its records."""
@@ -137,7 +151,7 @@ def join_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listed video item (any channel) with its chosen statistics strings."""
     items = listing.listed_videos(listing_pages(spark, tables_dir))
     best = listing.best_statistics(stat_responses(spark, tables_dir))
-    joined = listing.join_statistics(items, best)
+    joined, _ = join_statistics_reported(items, best)
     return joined.select("response_id", "item_index", "video_id", "title", "description",
                          "publish_time", "view_count", "like_count", "comment_count")
 
