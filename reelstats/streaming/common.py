@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -36,6 +37,21 @@ def write_version(df: DataFrame, base: str, version: int) -> str:
     return path
 
 
+def split_by_keys(previous: DataFrame, changed_keys: DataFrame,
+                  key: str) -> tuple[DataFrame, DataFrame]:
+    """(rows of ``previous`` whose ``key`` is not in ``changed_keys``, rows whose key is).
+
+    Keys match null-safely. Only the batch's keys are shuffled or broadcast (Spark
+    broadcasts them when their measured size allows), so a micro-batch touching few
+    keys merges without re-shuffling the whole previous table.
+    """
+    keys = changed_keys.select(F.col(key).alias("_key")).distinct()
+    match = previous[key].eqNullSafe(keys["_key"])
+    untouched = previous.join(keys, match, "left_anti")
+    touched = previous.join(keys, match, "left_semi")
+    return untouched, touched
+
+
 def record_commit(spark: SparkSession, base: str, batch_id: int) -> None:
     """Append ``batch_id`` to the output's commit log (a tiny Parquet table)."""
     spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1) \

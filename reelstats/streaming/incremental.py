@@ -1,11 +1,13 @@
 """Incremental refresh of the processed snapshot from newly landed raw files.
 
 Each micro-batch holds only files not processed before. Its records are typed and
-deduplicated, merged with the previous snapshot version by the same survivor order
-(an associative ``max``), written as the next version, and the top-ten dataset is
-rewritten from it. Because the merge is associative and idempotent, the final
-snapshot equals a full batch run over all files, however the files are split into
-batches, and replaying a batch changes nothing.
+deduplicated; rows of the previous snapshot version whose ids the batch does not
+touch are carried over unchanged, the touched ids are merged with the batch by the
+same survivor order (an associative ``max``), the result is written as the next
+version, and the top-ten dataset is rewritten from it. Because the merge is
+associative and idempotent, the final snapshot equals a full batch run over all
+files, however the files are split into batches, and replaying a batch changes
+nothing.
 """
 
 from __future__ import annotations
@@ -45,11 +47,17 @@ class IncrementalPaths:
 def merge_batch(batch: DataFrame, batch_id: int, paths: IncrementalPaths, k: int = 10) -> None:
     """Merge one micro-batch of raw records into snapshot version ``batch_id``."""
     spark = batch.sparkSession
-    typed = cleaning.type_raw_records(batch.select(*RAW_FIELDS)).select(*TYPED.fieldNames())
+    typed = dedup.deduplicate_videos(
+        cleaning.type_raw_records(batch.select(*RAW_FIELDS)).select(*TYPED.fieldNames()))
     if batch_id > 0:
         previous = common.read_version(spark, paths.snapshots, batch_id - 1, PROCESSED)
-        typed = previous.select(*TYPED.fieldNames()).unionByName(typed)
-    merged = cleaning.with_engagement_rate(dedup.deduplicate_videos(typed))
+        untouched, touched = common.split_by_keys(previous, typed, "video_id")
+        changed = dedup.deduplicate_videos(
+            touched.select(*TYPED.fieldNames()).unionByName(typed))
+        merged = untouched.unionByName(
+            cleaning.with_engagement_rate(changed).select(*PROCESSED_FIELDS))
+    else:
+        merged = cleaning.with_engagement_rate(typed)
     common.write_version(merged.select(*PROCESSED_FIELDS), paths.snapshots, batch_id)
     written = common.read_version(spark, paths.snapshots, batch_id, PROCESSED)
     ranking.top_videos(written, k).coalesce(1).write.mode("overwrite").parquet(paths.top_videos)

@@ -8,8 +8,9 @@
 - ``dedup_responses``: first-seen responses per (request_video_id, etag), the
   smallest response id winning, appended per batch.
 - ``latest_counters``: a keyed table of each video's latest counters, merged per
-  batch as a new version; late rows never overwrite newer values because the merge
-  orders by fetch time, not arrival.
+  batch as a new version (untouched videos carried over, touched ones re-merged);
+  late rows never overwrite newer values because the merge orders by fetch time,
+  not arrival.
 """
 
 from __future__ import annotations
@@ -108,12 +109,17 @@ def dedup_responses(spark: SparkSession, landing: str, output: str, checkpoint:
 def latest_batch(batch: DataFrame, batch_id: int, output: str) -> None:
     spark = batch.sparkSession
     fresh = history.latest_statistics(batch)
+    untouched = None
     if batch_id > 0:
-        fresh = common.read_version(spark, f"{output}/table", batch_id - 1, LATEST).unionByName(fresh)
+        previous = common.read_version(spark, f"{output}/table", batch_id - 1, LATEST)
+        untouched, touched = common.split_by_keys(previous, fresh, "video_id")
+        fresh = touched.unionByName(fresh)
     merged = fresh.groupBy("video_id").agg(F.max(F.struct(
         "fetched_at", "response_id", "view_count", "like_count", "comment_count")).alias("b"))
     merged = merged.select("video_id", "b.response_id", "b.fetched_at", "b.view_count",
                            "b.like_count", "b.comment_count")
+    if untouched is not None:
+        merged = untouched.unionByName(merged)
     common.write_version(merged, f"{output}/table", batch_id)
     common.record_commit(spark, output, batch_id)
 
