@@ -89,9 +89,13 @@ def dedup_batch(batch: DataFrame, batch_id: int, output: str) -> None:
         F.min(F.struct("response_id", "fetched_at", "items")).alias("f"))
     first = first.select("f.response_id", "request_video_id", "etag", "f.fetched_at", "f.items")
     if batch_id > 0 and common.last_commit(spark, output) is not None:
-        seen = (spark.read.schema(DEDUPED).parquet(f"{output}/responses")
-                .where(F.col("batch") < batch_id).select("request_video_id", "etag"))
-        first = first.join(seen, ["request_video_id", "etag"], "left_anti")
+        keys = ["request_video_id", "etag"]
+        earlier = (spark.read.schema(DEDUPED).parquet(f"{output}/responses")
+                   .where(F.col("batch") < batch_id).select(*keys))
+        # Earlier output is only scanned: matching it against this batch's keys (the
+        # small side) finds the already-seen pairs without shuffling the output.
+        seen = earlier.join(first.select(*keys), keys, "left_semi")
+        first = first.join(seen, keys, "left_anti")
     first.write.mode("overwrite").parquet(f"{output}/responses/batch={batch_id}")
     common.record_commit(spark, output, batch_id)
 
