@@ -137,7 +137,9 @@ def pagination_chains(pages: DataFrame, checkpoint_every: int = 4) -> DataFrame:
                     F.col("next_page_token").alias("next_token")))
     nodes = slim.select(F.col("response_id").alias("succ_id"),
                         F.col("n_items").alias("succ_items"))
-    step_table = succ.join(nodes, "succ_id", "left").persist()
+    # Partitioned by the join key once and cached: every step's join reuses this
+    # partitioning, so only the small set of open chains moves between steps.
+    step_table = succ.join(nodes, "succ_id", "left").repartition("cur_id").persist()
 
     chains = slim.where(F.col("page_token").isNull()).select(
         F.col("response_id").alias("start_response_id"), "request_channel_id",
