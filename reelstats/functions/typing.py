@@ -21,6 +21,8 @@ PUBLISH_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
+MICROS_PER_DAY = 86_400_000_000
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -82,3 +84,9 @@ def run_date_from_path(path: str | Column) -> Column:
     """The run date of a landed file path, NULL when absent or not a real date."""
     text = F.regexp_extract(_col(path), RUN_DATE_SEGMENT, 1)
     return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def utc_day(ts: str | Column) -> Column:
+    """The UTC calendar day of a timestamp, independent of the session time zone."""
+    micros = F.unix_micros(_col(ts))
+    return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))

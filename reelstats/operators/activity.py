@@ -68,11 +68,9 @@ def collector_sessions(pages: DataFrame, gap_minutes: int = 10) -> DataFrame:
     per-day aggregates and windows over each channel's days. A channel with a third
     of all requests is thus spread over its days rather than sorted in one task.
     """
-    from reelstats.operators.history import utc_day
-
     channel = "request_channel_id"
     gap_limit = gap_minutes * 60_000_000
-    times = pages.select(channel, "fetched_at").distinct().withColumn("_day", utc_day("fetched_at"))
+    times = pages.select(channel, "fetched_at").distinct().withColumn("_day", ty.utc_day("fetched_at"))
     in_day = Window.partitionBy(channel, "_day").orderBy("fetched_at")
     days = Window.partitionBy(channel).orderBy("_day")
 

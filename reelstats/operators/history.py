@@ -18,8 +18,6 @@ from reelstats.operators.listing import extract_statistics, non_empty
 
 COUNTERS = ["view_count", "like_count", "comment_count"]
 
-MICROS_PER_DAY = 86_400_000_000
-
 
 def typed_lookups(responses: DataFrame, strict_views: bool = False) -> DataFrame:
     """First-item id and 64-bit counters of every non-empty response.
@@ -41,11 +39,6 @@ def latest_statistics(responses: DataFrame) -> DataFrame:
     return best.select("video_id", "b.response_id", "b.fetched_at", *[f"b.{c}" for c in COUNTERS])
 
 
-def utc_day(ts: str) -> F.Column:
-    """The UTC calendar day of a timestamp, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
-
-
 def counter_history(responses: DataFrame) -> DataFrame:
     """Validity intervals of each video's (views, likes, comments) versions.
 
@@ -62,7 +55,7 @@ def counter_history(responses: DataFrame) -> DataFrame:
         "video_id", "fetched_at", "response_id",
         F.col("view_count").alias("views"), F.col("like_count").alias("likes"),
         F.col("comment_count").alias("comments"))
-    stats = stats.withColumns({"_day": utc_day("fetched_at"),
+    stats = stats.withColumns({"_day": ty.utc_day("fetched_at"),
                                "_cur": F.struct("views", "likes", "comments")})
     in_day = Window.partitionBy("video_id", "_day").orderBy("fetched_at", "response_id")
     days = Window.partitionBy("video_id").orderBy("_day")
@@ -93,7 +86,7 @@ def view_growth_daily(responses: DataFrame) -> DataFrame:
     """Per video and UTC day, the day's last view count and the change since the
     previous day with data."""
     stats = typed_lookups(responses, strict_views=True)
-    daily = stats.groupBy("video_id", utc_day("fetched_at").alias("day")).agg(
+    daily = stats.groupBy("video_id", ty.utc_day("fetched_at").alias("day")).agg(
         F.max(F.struct("fetched_at", "response_id", "view_count")).alias("b"))
     daily = daily.select("video_id", "day", F.col("b.view_count").alias("views"))
     w = Window.partitionBy("video_id").orderBy("day")
@@ -137,7 +130,7 @@ def stats_asof_records(records: DataFrame, responses: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("landed_at"), F.lit(None).cast("string").alias("view_count"),
         F.col("fetched_at").alias("_t"), F.lit(0).alias("_side"), F.col("response_id").alias("_rid"),
         F.struct("response_id", "fetched_at", F.col("view_count").alias("views")).alias("_stat"))
-    timeline = left.unionByName(right).withColumn("_day", utc_day("_t"))
+    timeline = left.unionByName(right).withColumn("_day", ty.utc_day("_t"))
 
     in_day = (Window.partitionBy("video_id", "_day").orderBy("_t", "_side", "_rid")
               .rowsBetween(Window.unboundedPreceding, 0))

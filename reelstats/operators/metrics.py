@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.functions.typing import strict_integer, utc_day
+
 
 def count_records(df: DataFrame, key: str = "video_id") -> DataFrame:
     """``record_count``: rows left after deduplicating by ``key`` (NULL keys count once).
@@ -66,6 +68,22 @@ def channel_leaderboard(survivors: DataFrame, channels: DataFrame) -> DataFrame:
                          "channel_title", "country", "videos", "total_views")
 
 
+def channel_reach(survivors: DataFrame, channels: DataFrame) -> DataFrame:
+    """Per channel with processed videos: subscribers from the catalog (NULL when hidden
+    or not digits), videos, total views and views per subscriber (NULL without a
+    positive subscriber count)."""
+    totals = survivors.groupBy("channel_id").agg(
+        F.count("*").alias("videos"),
+        F.sum(F.col("view_count").cast("long")).alias("total_views"))
+    catalog = channels.select("channel_id",
+                              strict_integer("subscriber_count", "bigint").alias("subscribers"))
+    joined = totals.join(catalog, "channel_id", "left")
+    per_sub = F.when(F.col("subscribers") > 0,
+                     F.col("total_views").cast("double") / F.col("subscribers"))
+    return joined.select("channel_id", "subscribers", "videos", "total_views",
+                         per_sub.alias("views_per_subscriber"))
+
+
 def engagement_histogram(processed: DataFrame) -> DataFrame:
     """Rates binned by hundredths: floor(rate * 100), rates of 1 or more in bin 100,
     NULL rates in a NULL bin."""
@@ -79,7 +97,7 @@ def engagement_histogram(processed: DataFrame) -> DataFrame:
 def publish_cadence_monthly(survivors: DataFrame) -> DataFrame:
     """Per channel and UTC calendar month of publish time, the number of videos."""
     kept = survivors.where(F.col("video_id").isNotNull() & F.col("publish_time").isNotNull())
-    month = F.trunc(F.to_date("publish_time"), "month").alias("month")
+    month = F.trunc(utc_day("publish_time"), "month").alias("month")
     return kept.groupBy("channel_id", month).agg(F.count("*").alias("videos"))
 
 

@@ -151,6 +151,16 @@ SELECT CAST(row_number() OVER (ORDER BY t.total_views DESC NULLS LAST, t.channel
        t.channel_id, c.channel_title, c.country, t.videos, t.total_views
 FROM totals t LEFT JOIN channels c ON t.channel_id = c.channel_id"""
 
+CHANNEL_REACH_SQL = _SURVIVORS + f""",
+totals AS (
+  SELECT channel_id, count(*) AS videos, CAST(sum(view_count) AS BIGINT) AS total_views
+  FROM survivors GROUP BY channel_id),
+catalog AS (SELECT channel_id, {_int('subscriber_count', 'BIGINT')} AS subscribers FROM channels)
+SELECT t.channel_id, c.subscribers, t.videos, t.total_views,
+       CASE WHEN c.subscribers > 0 THEN CAST(t.total_views AS DOUBLE) / c.subscribers END
+         AS views_per_subscriber
+FROM totals t LEFT JOIN catalog c ON t.channel_id = c.channel_id"""
+
 TOP_VIDEOS_PER_CHANNEL_SQL = _SURVIVORS + """
 SELECT channel_id, CAST(rank AS INTEGER) AS rank, video_id, title, view_count, like_count,
        comment_count, engagement_rate

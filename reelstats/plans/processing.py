@@ -193,6 +193,14 @@ def channel_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.channel_leaderboard(channel_survivors(spark, tables_dir), channels)
 
 
+def channel_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel with records: catalog subscribers, videos, total views and views per
+    subscriber."""
+    use_utc(spark)
+    channels = read_table(spark, tables_dir, "channels", "channel_id", "subscriber_count")
+    return metrics.channel_reach(channel_survivors(spark, tables_dir), channels)
+
+
 def top_videos_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each channel's ten most-liked survivors with rank, title, counters and rate."""
     use_utc(spark)
