@@ -93,6 +93,29 @@ def view_growth_daily(responses: DataFrame) -> DataFrame:
     return daily.withColumn("gained", F.col("views") - F.lag("views").over(w))
 
 
+def channel_views_daily(responses: DataFrame, records: DataFrame) -> DataFrame:
+    """Per channel and UTC day with a lookup of one of its videos: the channel's total
+    views as of that day (each video at its latest known count), the day's gain and the
+    number of videos seen so far.
+
+    Each (video, day) contributes its gain over the video's previous day with data (its
+    full count on its first day); a channel's running sum of gains is then its total.
+    Videos belong to the channels they are recorded under. The only window runs over a
+    channel's days, never over its lookups.
+    """
+    daily = view_growth_daily(responses)
+    owners = (records.where(F.col("video_id").isNotNull())
+              .select("video_id", "channel_id").distinct())
+    per_day = daily.join(owners, "video_id").groupBy("channel_id", "day").agg(
+        F.sum(F.coalesce("gained", "views")).alias("gained"),
+        F.count_if(F.col("gained").isNull()).alias("_new_videos"))
+    upto = (Window.partitionBy("channel_id").orderBy("day")
+            .rowsBetween(Window.unboundedPreceding, 0))
+    return per_day.select("channel_id", "day",
+                          F.sum("_new_videos").over(upto).alias("videos"),
+                          F.sum("gained").over(upto).alias("total_views"), "gained")
+
+
 def fastest_growing_videos(responses: DataFrame, days: int = 30, k: int = 20) -> DataFrame:
     """The ``k`` videos with the largest view gain within the last ``days`` days of
     fetches (at least two fetches each)."""

@@ -455,6 +455,24 @@ d AS (
 SELECT video_id, day, views, views - lag(views) OVER (PARTITION BY video_id ORDER BY day) AS gained
 FROM d"""
 
+CHANNEL_VIEWS_DAILY_SQL = f"""WITH {_TYPED_STATS},
+d AS (
+  SELECT video_id, CAST(fetched_at AS DATE) AS day, view_count AS views FROM ts
+  WHERE regexp_full_match(raw_views, '[0-9]+')
+  QUALIFY row_number() OVER (PARTITION BY video_id, CAST(fetched_at AS DATE)
+                             ORDER BY fetched_at DESC, response_id DESC) = 1),
+g AS (SELECT *, views - lag(views) OVER (PARTITION BY video_id ORDER BY day) AS gained FROM d),
+owners AS (SELECT DISTINCT video_id, channel_id FROM video_records WHERE video_id IS NOT NULL),
+per_day AS (
+  SELECT o.channel_id, g.day, CAST(sum(coalesce(g.gained, g.views)) AS BIGINT) AS gained,
+         count(*) FILTER (WHERE g.gained IS NULL) AS new_videos
+  FROM g JOIN owners o ON g.video_id = o.video_id GROUP BY 1, 2)
+SELECT channel_id, day,
+       CAST(sum(new_videos) OVER (PARTITION BY channel_id ORDER BY day) AS BIGINT) AS videos,
+       CAST(sum(gained) OVER (PARTITION BY channel_id ORDER BY day) AS BIGINT) AS total_views,
+       gained
+FROM per_day"""
+
 FASTEST_GROWING_VIDEOS_SQL = f"""WITH {_TYPED_STATS},
 t AS (SELECT max(fetched_at) AS t FROM stat_responses),
 g AS (

@@ -93,6 +93,14 @@ def view_growth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.view_growth_daily(_responses(spark, tables_dir))
 
 
+def channel_views_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel and UTC day, the channel's total views as of that day, the day's gain
+    and the videos seen so far."""
+    use_utc(spark)
+    owners = _records(spark, tables_dir, "video_id", "channel_id")
+    return history.channel_views_daily(_responses(spark, tables_dir), owners)
+
+
 def fastest_growing_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty videos with the largest view gain in the last thirty days of lookups."""
     return history.fastest_growing_videos(_responses(spark, tables_dir))
