@@ -9,15 +9,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "reelstats",
+def build_session(master: str | None = "local[*]", app_name: str = "reelstats",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs expect.
 
     AQE stays on so shuffle partitions coalesce and skewed joins split at run time;
     the UI is off; the session time zone is UTC because every output timestamp and
-    date in this library is defined in UTC.
+    date in this library is defined in UTC. ``master=None`` keeps the master given
+    by ``spark-submit``.
     """
-    builder = (SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
