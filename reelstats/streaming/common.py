@@ -58,10 +58,14 @@ def record_commit(spark: SparkSession, base: str, batch_id: int) -> None:
         .write.mode("overwrite").parquet(f"{base}/_commits/batch={batch_id:010d}")
 
 
-def last_commit(spark: SparkSession, base: str) -> int | None:
-    """The newest committed batch id of an output, or None before the first batch."""
+def last_commit(spark: SparkSession, base: str, before: int | None = None) -> int | None:
+    """The newest committed batch id of an output (below ``before`` when given), or
+    None when there is none."""
     try:
-        row = spark.read.parquet(f"{base}/_commits").agg({"batch_id": "max"}).first()
+        commits = spark.read.parquet(f"{base}/_commits")
+        if before is not None:
+            commits = commits.where(F.col("batch_id") < before)
+        row = commits.agg(F.max("batch_id")).first()
     except Exception as exc:  # no commit yet: the folder does not exist
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None

@@ -49,8 +49,10 @@ def merge_batch(batch: DataFrame, batch_id: int, paths: IncrementalPaths, k: int
     spark = batch.sparkSession
     typed = dedup.deduplicate_videos(
         cleaning.type_raw_records(batch.select(*RAW_FIELDS)).select(*TYPED.fieldNames()))
-    if batch_id > 0:
-        previous = common.read_version(spark, paths.snapshots, batch_id - 1, PROCESSED)
+    last = common.last_commit(spark, paths.snapshots, before=batch_id)
+    if last is not None:
+        # The newest complete snapshot: versions are committed only after being written.
+        previous = common.read_version(spark, paths.snapshots, last, PROCESSED)
         untouched, touched = common.split_by_keys(previous, typed, "video_id")
         changed = dedup.deduplicate_videos(
             touched.select(*TYPED.fieldNames()).unionByName(typed))

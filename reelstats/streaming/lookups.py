@@ -114,8 +114,9 @@ def latest_batch(batch: DataFrame, batch_id: int, output: str) -> None:
     spark = batch.sparkSession
     fresh = history.latest_statistics(batch)
     untouched = None
-    if batch_id > 0:
-        previous = common.read_version(spark, f"{output}/table", batch_id - 1, LATEST)
+    last = common.last_commit(spark, output, before=batch_id)
+    if last is not None:
+        previous = common.read_version(spark, f"{output}/table", last, LATEST)
         untouched, touched = common.split_by_keys(previous, fresh, "video_id")
         fresh = touched.unionByName(fresh)
     merged = fresh.groupBy("video_id").agg(F.max(F.struct(
