@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions import typing as ty
+from reelstats.functions import coerce as ty
 from reelstats.operators.dedup import keep_first
 from reelstats.schemas import COUNTER_FIELDS, RAW_FIELDS
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions.typing import strict_integer, utc_day
+from reelstats.functions.coerce import strict_integer, utc_day
 
 
 def count_records(df: DataFrame, key: str = "video_id") -> DataFrame:

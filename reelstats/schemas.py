@@ -2,7 +2,7 @@
 
 Raw layers keep every field as a string: the video API sends counters as strings,
 and a collector may write the number 0 where a counter is missing. Typing happens
-once, in ``reelstats.functions.typing``.
+once, in ``reelstats.functions.coerce``.
 """
 
 from pyspark.sql import types as T
