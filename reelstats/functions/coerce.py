@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 # A counter is an optional sign and decimal digits, with surrounding white space.
 COUNTER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 
-# The only accepted publish-time form: YYYY-MM-DDTHH:MM:SSZ, read as UTC.
-PUBLISH_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+# ASCII control characters that are not white space: 0x00-0x08, 0x0E-0x1F and DEL.
+_CONTROL_CHARACTERS = "".join(chr(c) for c in [*range(0x00, 0x09), *range(0x0E, 0x20), 0x7F])
 
-# Parse format for the accepted form; 'X' reads the trailing 'Z' as offset zero, so
-# the instant does not depend on the session time zone or its daylight-saving gaps.
+# Parse format of the only accepted publish-time form, YYYY-MM-DDTHH:MM:SSZ; 'X' reads
+# the trailing 'Z' as offset zero, so the instant does not depend on the session time
+# zone or its daylight-saving gaps.
 PUBLISH_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -31,9 +32,14 @@ def _col(c: str | Column) -> Column:
 def strict_integer(c: str | Column, type_name: str = "int") -> Column:
     """Sign and digits within the range of ``type_name`` (int or bigint), else NULL.
 
-    '12.7', '1e3', '', 'n/a' and out-of-range values give NULL.
+    '12.7', '1e3', '', 'n/a' and out-of-range values give NULL. Spark's ``try_cast``
+    accepts exactly this form, except that it also strips ASCII control characters
+    (and DEL) around the number; strings holding one are rejected first with a plain
+    character map, which is cheaper than a regular expression on every row.
     """
-    return F.regexp_extract(_col(c), COUNTER_PATTERN, 1).try_cast(type_name)
+    c = _col(c)
+    no_control = F.length(F.translate(c, _CONTROL_CHARACTERS, "")) == F.length(c)
+    return F.when(no_control, c.try_cast(type_name))
 
 
 def strict_number(c: str | Column) -> Column:
@@ -50,10 +56,12 @@ def strict_utc_timestamp(c: str | Column) -> Column:
     """Parse exactly YYYY-MM-DDTHH:MM:SSZ as a UTC instant; anything else is NULL.
 
     Fractional seconds, numeric offsets, missing parts and impossible dates or
-    times (Feb 30, second 60) give NULL.
+    times (Feb 30, second 60) give NULL. Only 20-character strings with 'T' and 'Z'
+    in place reach the parser, whose fixed-width fields accept ASCII digits only.
     """
     c = _col(c)
-    return F.when(c.rlike(PUBLISH_TIME_PATTERN), F.try_to_timestamp(c, F.lit(PUBLISH_TIME_FORMAT)))
+    shape = (F.length(c) == 20) & (F.substring(c, 11, 1) == "T") & (F.substring(c, 20, 1) == "Z")
+    return F.when(shape, F.try_to_timestamp(c, F.lit(PUBLISH_TIME_FORMAT)))
 
 
 def default_zero(c: str | Column) -> Column:
