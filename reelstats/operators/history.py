@@ -39,6 +39,25 @@ def latest_statistics(responses: DataFrame) -> DataFrame:
     return best.select("video_id", "b.response_id", "b.fetched_at", *[f"b.{c}" for c in COUNTERS])
 
 
+def stale_videos(processed: DataFrame, responses: DataFrame, days: int = 30) -> DataFrame:
+    """Processed videos never looked up, or whose latest lookup is more than ``days``
+    days older than the newest lookup of all; with the latest fetch time and its age
+    in days (NULL when never looked up).
+
+    Both sides hold one row per video, so the join has no skewed key; the newest
+    lookup is a scalar subquery.
+    """
+    newest = responses.select(F.max("fetched_at")).scalar()
+    latest = (typed_lookups(responses).groupBy("video_id")
+              .agg(F.max("fetched_at").alias("last_fetched_at")))
+    videos = processed.where(F.col("video_id").isNotNull()).select("video_id")
+    joined = videos.join(latest, "video_id", "left")
+    age = (F.unix_micros(newest) - F.unix_micros("last_fetched_at")) / F.lit(float(ty.MICROS_PER_DAY))
+    return (joined.withColumn("days_behind", age)
+            .where(F.col("last_fetched_at").isNull() | (F.col("days_behind") > days))
+            .select("video_id", "last_fetched_at", "days_behind"))
+
+
 def counter_history(responses: DataFrame) -> DataFrame:
     """Validity intervals of each video's (views, likes, comments) versions.
 

@@ -433,6 +433,18 @@ LATEST_STATISTICS_SQL = f"""WITH {_TYPED_STATS}
 SELECT video_id, response_id, fetched_at, view_count, like_count, comment_count FROM ts
 QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY fetched_at DESC, response_id DESC) = 1"""
 
+STALE_VIDEOS_SQL = _PROCESSED + f""",
+{_TYPED_STATS},
+latest AS (SELECT video_id, max(fetched_at) AS last_fetched_at FROM ts GROUP BY video_id),
+newest AS (SELECT max(fetched_at) AS t FROM stat_responses),
+j AS (
+  SELECT p.video_id, l.last_fetched_at,
+         (epoch_us(n.t) - epoch_us(l.last_fetched_at)) / 86400000000.0 AS days_behind
+  FROM processed p LEFT JOIN latest l ON p.video_id = l.video_id, newest n
+  WHERE p.video_id IS NOT NULL)
+SELECT video_id, last_fetched_at, days_behind FROM j
+WHERE last_fetched_at IS NULL OR days_behind > 30"""
+
 COUNTER_HISTORY_SQL = f"""WITH {_TYPED_STATS},
 o AS (
   SELECT *, lag({{'v': view_count, 'l': like_count, 'c': comment_count}}) OVER w AS prev,

@@ -81,6 +81,12 @@ def latest_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.latest_statistics(_responses(spark, tables_dir))
 
 
+def stale_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed videos with no lookup, or none in the 30 days before the newest lookup,
+    with their latest fetch time and how many days behind it is."""
+    return history.stale_videos(processed_videos(spark, tables_dir), _responses(spark, tables_dir))
+
+
 def counter_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity intervals of each video's counter versions."""
     return history.counter_history(_responses(spark, tables_dir))
