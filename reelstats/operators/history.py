@@ -58,6 +58,22 @@ def stale_videos(processed: DataFrame, responses: DataFrame, days: int = 30) ->
             .select("video_id", "last_fetched_at", "days_behind"))
 
 
+def lookup_retry_rate(responses: DataFrame) -> DataFrame:
+    """Per UTC day of fetch time: lookups, retries (a response repeating the request
+    and etag of one that landed earlier, by response id) and the retry share.
+
+    The first landing of each (request, etag) pair is an aggregate joined back on the
+    pair, so a pair retried many times is never gathered into one task.
+    """
+    pairs = ["request_video_id", "etag"]
+    first = responses.groupBy(*pairs).agg(F.min("response_id").alias("_first"))
+    marked = responses.select(*pairs, "response_id", "fetched_at").join(first, pairs)
+    per_day = marked.groupBy(ty.utc_day("fetched_at").alias("day")).agg(
+        F.count("*").alias("lookups"),
+        F.count_if(F.col("response_id") > F.col("_first")).alias("retries"))
+    return per_day.withColumn("retry_share", F.col("retries") / F.col("lookups"))
+
+
 def counter_history(responses: DataFrame) -> DataFrame:
     """Validity intervals of each video's (views, likes, comments) versions.
 

@@ -445,6 +445,15 @@ j AS (
 SELECT video_id, last_fetched_at, days_behind FROM j
 WHERE last_fetched_at IS NULL OR days_behind > 30"""
 
+LOOKUP_RETRY_RATE_SQL = """
+WITH f AS (
+  SELECT *, min(response_id) OVER (PARTITION BY request_video_id, etag) AS first_id
+  FROM stat_responses)
+SELECT CAST(fetched_at AS DATE) AS day, count(*) AS lookups,
+       count(*) FILTER (WHERE response_id > first_id) AS retries,
+       count(*) FILTER (WHERE response_id > first_id) / count(*) AS retry_share
+FROM f GROUP BY 1"""
+
 COUNTER_HISTORY_SQL = f"""WITH {_TYPED_STATS},
 o AS (
   SELECT *, lag({{'v': view_count, 'l': like_count, 'c': comment_count}}) OVER w AS prev,

@@ -87,6 +87,14 @@ def stale_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.stale_videos(processed_videos(spark, tables_dir), _responses(spark, tables_dir))
 
 
+def lookup_retry_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, statistics lookups, how many repeat an earlier-landed response and
+    that share."""
+    lookups = read_table(spark, tables_dir, "stat_responses", "response_id", "fetched_at",
+                         "request_video_id", "etag")
+    return history.lookup_retry_rate(lookups)
+
+
 def counter_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity intervals of each video's counter versions."""
     return history.counter_history(_responses(spark, tables_dir))
