@@ -12,13 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import near_duplicates, packing, token_counts, token_store
+from reelstats.llm import (html_text, line_quality, near_duplicates, packing, piece_transducer, token_counts,
+                           token_store, toxicity, url_rules, vector_search)
 from reelstats.llm.tokenizing import read_text_file
 from reelstats.session import new_work_dir
 from reelstats.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 CONTEXT_TOKENS = 1024
+TOXIC_SCORE = 0.3
 
 
 def tokenizer_file(name: str) -> str:
@@ -63,3 +65,65 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
     return near_duplicates.near_duplicate_components(docs, shingle_words=4).withColumn(
         "kept", F.col("doc_id") == F.col("component_id"))
+
+
+#: Sites whose pages are taken or left out whatever else is known about them.
+SITE_RULES = [
+    url_rules.site_rule(url_rules.ALLOW, "org/"),
+    url_rules.site_rule(url_rules.BLOCK, "example.org/es/"),
+    url_rules.site_rule(url_rules.BLOCK, "example.org/en/1"),
+    url_rules.site_rule(url_rules.ALLOW, "com/fr/"),
+    url_rules.site_rule(url_rules.BLOCK, "com/de/"),
+]
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    pages = read_table(spark, tables_dir, "pages", "page_id", "url", "html")
+    return html_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the URL rules allow or block each page."""
+    return url_rules.judge_urls(read_table(spark, tables_dir, "pages", "page_id", "url"), SITE_RULES).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of each document and whether to keep it."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text", "source")
+    return line_quality.judge_quality(docs)
+
+
+def is_held_out(doc_id: str = "doc_id") -> F.Column:
+    """Documents whose labels are never learned from, so that they can test a model."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel:
+    labels = read_table(spark, tables_dir, "labels", "doc_id", "toxic").where(~is_held_out())
+    return toxicity.fit_toxicity(docs, labels)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from labels that aren't held out."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    scored = toxicity_model(spark, docs, tables_dir).score(docs)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all others."""
+    vectors = read_table(spark, tables_dir, "embeddings", "vec_id", "embedding")
+    return vector_search.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def piece_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives the text again."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    decoded = piece_transducer.decode_pieces(piece_transducer.encode_pieces(docs, model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
+                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))

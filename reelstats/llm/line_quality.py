@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm import textbatch as tb
-from reelstats.llm.frames import saved
+from reelstats.llm.frames import saved, unused_name
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -143,16 +143,52 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     count as empty and fail; documents without a host form one host of their own.
     """
     scan = saved(measure(docs, doc_id, text, host), "line-quality")
+    judged = scan.drop("lines", "family").join(words_in_frequent_lines(scan), ["host", "text_key"], "left")
+    judged = judged.fillna(0, ["frequent_words"])
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         "n_repeat_words", _failed().alias("base_failed"), "frequent_words",
+                         (~_failed() & ~_depleted()).alias("kept"))
+
+
+def _failed() -> F.Column:
+    return ((F.col("n_words") < MIN_WORDS)
+            | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
+
+
+def _depleted() -> F.Column:
+    return F.col("n_words") - F.col("frequent_words") < KEPT_WORDS * F.col("n_words")
+
+
+def words_in_frequent_lines(scan: DataFrame) -> DataFrame:
+    """`host`, `text_key` and `frequent_words` of the distinct texts with such lines."""
     distinct = scan.where("size(lines) > 0").dropDuplicates(["host", "text_key"])
-    frequent = frequent_lines(distinct)
-    lost = (distinct.select("host", "text_key", F.explode("lines").alias("l"))
+    return (distinct.select("host", "text_key", F.explode("lines").alias("l"))
             .select("host", "text_key", F.col("l.line").alias("line"), F.col("l.words").alias("words"))
-            .join(frequent, ["host", "line"])
+            .join(frequent_lines(distinct), ["host", "line"])
             .groupBy("host", "text_key").agg(F.sum("words").alias("frequent_words")))
-    judged = scan.drop("lines", "family").join(lost, ["host", "text_key"], "left").fillna(0, ["frequent_words"])
-    failed = ((F.col("n_words") < MIN_WORDS)
-              | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    enough = F.col("n_words") - F.col("frequent_words") >= KEPT_WORDS * F.col("n_words")
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                         "n_repeat_words", failed.alias("base_failed"), "frequent_words",
-                         (~failed & enough).alias("kept"))
+
+
+def keep_good_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                        host: str = "source") -> DataFrame:
+    """The rows that `judge_quality` keeps, with all their columns."""
+    key = unused_name(docs, "judged")
+    scan = saved(measure(docs, doc_id, text, host), "line-quality")
+    depleted = (scan.where(~_failed()).select("host", "text_key", "n_words").distinct()
+                .join(words_in_frequent_lines(scan), ["host", "text_key"]).where(_depleted())
+                .select(F.col("host").alias("from_host"), F.col("text_key").alias("from_text")))
+
+    @F.arrow_udf("struct<n_words: long, n_repeat_words: long, text_key: long>")
+    def judge(texts: pa.Array) -> pa.Array:
+        parts = [pa.StructArray.from_arrays([columns[0], columns[4], columns[5]],
+                                            ["n_words", "n_repeat_words", "text_key"])
+                 for columns in map(measured, tb.slices(texts))]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(
+            [(n, pa.int64()) for n in ("n_words", "n_repeat_words", "text_key")]))
+
+    judged = docs.withColumn(key, judge(F.col(text)))
+    words = F.col(f"{key}.n_words")
+    return (judged.where((words >= MIN_WORDS)
+                         & (100 * F.col(f"{key}.n_repeat_words") <= MAX_REPEATED_PERCENT * words))
+            .join(depleted, (F.coalesce(F.col(host).cast("string"), F.lit("")) == F.col("from_host"))
+                  & (F.col(f"{key}.text_key") == F.col("from_text")), "left_anti")
+            .select(*docs.columns))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelstats.llm import textbatch as tb
 from reelstats.llm.components import connected_components
-from reelstats.llm.frames import saved
+from reelstats.llm.frames import saved, unused_name
 
 CHUNKS, CHUNK_VALUES = 7, 5
 #: Documents and bytes of shingles in one block of a comparison.
@@ -190,6 +190,37 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     of its group. NULL texts and texts without words are linked with nothing. Rows without
     an id take part; a group without any id has a NULL `component_id`.
     """
+    return _grouped(docs, shingle_words, percent, doc_id, text).select("doc_id", "n_shingles", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
+                         doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Keep one row of each group of near copies, that of the smallest id, with all columns.
+
+    Rows without words, or with a NULL text, all stay.
+    """
+    node = unused_name(docs, "node")
+    grouped = saved(_grouped(docs, shingle_words, percent, doc_id, text).where("node is not null"), "groups")
+    # One text of each group, and the id that it has there.
+    first = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "node")).alias("first")).select(
+        F.col("first.doc_id").alias("first_id"), F.col("first.node").alias("first_node"))
+
+    @F.arrow_udf("binary")
+    def digest(texts: pa.Array) -> pa.Array:
+        return pa.array([_digest(s) if len(s) else None for part in tb.slices(texts)
+                         for s in shingle_sets(part, shingle_words)], pa.binary())
+
+    marked = docs.withColumn(node, digest(F.col(text)))
+    kept = marked.where(F.col(node).isNotNull()).join(
+        first, F.col(node).eqNullSafe(F.col("first_node"))
+        & F.col(doc_id).cast("long").eqNullSafe(F.col("first_id")), "left_semi")
+    if not grouped.groupBy("doc_id", "node").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates([doc_id, node])
+    return kept.unionByName(marked.where(F.col(node).isNull())).select(*docs.columns)
+
+
+def _grouped(docs: DataFrame, shingle_words: int, percent: int, doc_id: str, text: str) -> DataFrame:
+    """`doc_id`, `node`, `n_shingles`, `component` (a node of the group) and `component_id`."""
     sketch = saved(sketches(docs, shingle_words, doc_id, text), "sketches")
     nodes = saved(sketch.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("smallest"), F.any_value("n_shingles").alias("n_shingles"),
@@ -232,10 +263,11 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
              .applyInArrow(compare, "a binary, b binary"))
     labels = connected_components(edges).join(nodes.select("node", "smallest"), "node")
     smallest = labels.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    grouped = labels.join(smallest, "component").select("node", "component_id")
-    component = nodes.select("node", "smallest").join(grouped, "node", "left").select(
-        "node", F.coalesce("component_id", "smallest").alias("component_id"))
-    return sketch.join(component, "node", "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    linked_nodes = labels.join(smallest, "component").select("node", "component", "component_id")
+    groups = nodes.select("node", "smallest").join(linked_nodes, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"),
+        F.when(F.col("component").isNull(), F.col("smallest")).otherwise(F.col("component_id"))
         .alias("component_id"))
+    return sketch.join(groups, "node", "left").select(
+        "doc_id", "node", "n_shingles", "component",
+        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))

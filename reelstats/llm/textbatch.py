@@ -66,8 +66,9 @@ def lower_ascii(texts: Texts) -> Texts:
     return Texts(texts.data + upper * np.uint8(32), texts.offsets)
 
 
-def words(texts: Texts) -> Spans:
-    inside = ~_SPACE[texts.data]
+def words(texts: Texts, part_of_word: np.ndarray = ~_SPACE) -> Spans:
+    """Runs of bytes that ``part_of_word`` (a table of 256 flags) marks, within each row."""
+    inside = part_of_word[texts.data]
     edge = np.zeros(len(inside) + 1, dtype=bool)
     edge[texts.offsets] = True
     before = np.concatenate(([False], inside[:-1])) & ~edge[:-1] if len(inside) else inside
