@@ -5,9 +5,11 @@ or JSON Lines (each line blank or one object). Parsing and validation are built-
 JSON expressions evaluated per file inside the tasks that hold it; a file is read
 whole or not at all:
 
-- array layout: ``json_array_length`` is NULL for invalid JSON, and every element
-  must itself be an object (``json_object_keys`` is NULL for anything else);
-- line layout: every non-blank line must be an object.
+- array layout: the text must be exactly one JSON array, and every element an object;
+- line layout: every non-blank line must be exactly one JSON object.
+
+Spark's JSON functions stop after the first value of a text and allow single quotes, so
+`is_one_value` checks both before anything is parsed.
 
 Fields are read by name as strings: string values are kept exactly, a number keeps
 its decimal text, a missing key or JSON null gives NULL.
@@ -25,8 +27,20 @@ from reelstats.schemas import RAW_FIELDS, RAW_RECORD
 ARRAY_START = r"^\s*\["
 
 
+def is_one_value(text: F.Column) -> F.Column:
+    """Whether ``text`` is one JSON value and nothing else but white space.
+
+    As an element it must leave an array of one, and as a field an object intact. What
+    is left without escapes and double-quoted strings must not hold a single quote.
+    """
+    unquoted = F.regexp_replace(F.regexp_replace(text, r"(?s)\\.", ""), r'"[^"]*"', "")
+    return F.coalesce((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+                      & F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+                      & ~(text.contains("'") & unquoted.contains("'")), F.lit(False))
+
+
 def _is_object(text: F.Column) -> F.Column:
-    return F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith("}")
+    return F.json_object_keys(text).isNotNull() & is_one_value(text)
 
 
 def classify_files(files: DataFrame) -> DataFrame:
@@ -35,9 +49,8 @@ def classify_files(files: DataFrame) -> DataFrame:
     content = F.col("content")
     is_array = content.rlike(ARRAY_START)
     array_elements = F.from_json(content, "array<string>")
-    array_ok = (F.json_array_length(content).isNotNull()
-                & F.rtrim(content).endswith("]")
-                & F.forall(array_elements, lambda e: e.isNotNull() & _is_object(e)))
+    array_ok = (F.json_array_length(content).isNotNull() & is_one_value(content)
+                & F.forall(array_elements, lambda e: F.json_object_keys(e).isNotNull()))
     lines = F.filter(F.split(content, r"\r?\n"), lambda l: ~l.rlike(r"^\s*$"))
     lines_ok = F.forall(lines, _is_object)
     reason = (F.when(content.isNull(), F.lit("missing content"))
