@@ -1,26 +1,22 @@
-"""Shared fixtures: one local Spark session and the test-data folders."""
+"""Shared fixtures: one local Spark session."""
 
 from __future__ import annotations
 
 import os
+import sys
 
 import pytest
 
-from reelstats.session import build_session
-
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    path = os.path.join(DATA_DIR, name)
-    if not os.path.isdir(path):
-        pytest.skip(f"test data folder {name} is not available")
-    return path
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Tests run from any folder: this process and Spark's Python workers find the library.
+sys.path[:0] = [ROOT, os.path.join(ROOT, "tests")]
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")])
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     checkpoints = tmp_path_factory.mktemp("checkpoints")
+    from reelstats.session import build_session
     session = build_session("local[4]", app_name="reelstats-tests", shuffle_partitions=4,
                             **{"spark.checkpoint.dir": str(checkpoints)})
     session.sparkContext.setLogLevel("ERROR")

@@ -1,17 +1,29 @@
-"""Helpers to compare Spark results with DuckDB results as multisets of rows."""
+"""Test tables, and comparison of Spark results with DuckDB results as multisets of rows."""
 
 from __future__ import annotations
 
 import datetime
 import decimal
 import math
+import os
 
 import duckdb
+import pytest
+
+DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 TABLES = ["channels", "search_pages", "stat_responses", "video_records", "landed_files",
           "video_snapshot", "events"]
 
 
+def data_dir(name: str) -> str:
+    """The folder of test tables called ``name``; skips the test where it is missing."""
+    path = os.path.join(DATA_DIR, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"test data folder {name} is not available")
+    return path
+
+
 def normalize(value):
     """A hashable, engine-neutral form of one value (UTC timestamps, 10-digit floats)."""
     if value is None:
