@@ -34,9 +34,10 @@ def parse_publish_time(df: DataFrame, source: str = "publish_time",
 
 
 def type_raw_records(df: DataFrame, count_type: str = "int") -> DataFrame:
-    """Counters to integers and publish_time to a timestamp, in one projection."""
+    """Counters to integers and publish_time, if present, to a timestamp, in one projection."""
     typed = {c: ty.strict_integer(c, count_type) for c in COUNTER_FIELDS}
-    typed["publish_time"] = ty.strict_utc_timestamp("publish_time")
+    if "publish_time" in df.columns:
+        typed["publish_time"] = ty.strict_utc_timestamp("publish_time")
     return df.withColumns(typed)
 
 

@@ -43,6 +43,12 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
 
 
 def deduplicate_videos(df: DataFrame, keys: Sequence[str] = ("video_id",)) -> DataFrame:
-    """One typed row per ``keys`` with the video survivor order; columns keep their order."""
-    columns = df.columns
-    return keep_first(df, list(keys), VIDEO_SURVIVOR_ORDER).select(*columns)
+    """One typed row per ``keys`` with the video survivor order; columns keep their order.
+
+    ``df`` may lack the order's last fields: the fields before them are the same whichever
+    row wins the rest, so jobs that need no text needn't read it.
+    """
+    order = [c for c in VIDEO_SURVIVOR_ORDER if c in df.columns]
+    if order != VIDEO_SURVIVOR_ORDER[:len(order)]:
+        raise ValueError(f"only the last fields of {VIDEO_SURVIVOR_ORDER} can be left out")
+    return keep_first(df, list(keys), order).select(*df.columns)

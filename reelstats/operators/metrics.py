@@ -134,12 +134,13 @@ def approx_rate_percentiles(survivors: DataFrame, accuracy: int = 10000) -> Data
                     F.col("_p")[1].alias("p90")))
 
 
-def approx_distinct_videos(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per channel: exact record count and a HyperLogLog++ estimate of distinct ids.
+def approx_distinct_videos(records: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Per channel: exact record count and a HyperLogLog estimate of distinct ids.
 
     The sketch is fixed-size per channel and merges across map tasks, so repeated
     rows and files do not change it and no id set is ever materialised.
     """
     return records.groupBy("channel_id").agg(
         F.count("*").alias("records"),
-        F.approx_count_distinct("video_id", rsd).cast("double").alias("distinct_videos"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("video_id", log_buckets)), F.lit(0))
+        .cast("double").alias("distinct_videos"))

@@ -148,12 +148,19 @@ def extract_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every listed video item (any channel) with its chosen statistics strings."""
+    """Every listed video item (any channel) with its chosen statistics strings.
+
+    The number of items without statistics, which are left out, is logged.
+    """
     items = listing.listed_videos(listing_pages(spark, tables_dir))
     best = listing.best_statistics(stat_responses(spark, tables_dir))
-    joined, _ = join_statistics_reported(items, best)
-    return joined.select("response_id", "item_index", "video_id", "title", "description",
-                         "publish_time", "view_count", "like_count", "comment_count")
+    joined, observed = join_statistics_reported(items, best)
+    path = f"{new_work_dir(spark, 'joined-statistics')}/joined"
+    joined.select("response_id", "item_index", "video_id", "title", "description",
+                  "publish_time", "view_count", "like_count", "comment_count").write.parquet(path)
+    counts = observed.get
+    log.info("%s of %s listed videos have no statistics", counts["unmatched"], counts["listed"])
+    return spark.read.parquet(path)
 
 
 def collect_channel_videos(spark: SparkSession, tables_dir: str,

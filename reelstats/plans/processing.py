@@ -24,12 +24,16 @@ log = logging.getLogger(__name__)
 
 
 def process_videos(raw: DataFrame, keys: tuple[str, ...] = ("video_id",),
-                   count_type: str = "int") -> DataFrame:
+                   count_type: str = "int", last_field: str = "description") -> DataFrame:
     """Type, deduplicate per ``keys`` and add the engagement rate.
 
-    The rate is computed after deduplication, on one row per video.
+    The rate is computed after deduplication, on one row per video. ``last_field`` is the
+    last field of the survivor order that the caller needs; those after it are neither
+    read nor returned.
     """
-    columns = list(keys) + [c for c in PROCESSED_FIELDS if c not in keys and c != "engagement_rate"]
+    order = dedup.VIDEO_SURVIVOR_ORDER
+    needed = {"video_id", *order[:order.index(last_field) + 1]}
+    columns = list(keys) + [c for c in PROCESSED_FIELDS if c in needed and c not in keys]
     typed = cleaning.type_raw_records(raw.select(*columns), count_type)
     return cleaning.with_engagement_rate(dedup.deduplicate_videos(typed, keys))
 
@@ -84,10 +88,11 @@ def raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "video_records", *RAW_FIELDS)
 
 
-def channel_survivors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def channel_survivors(spark: SparkSession, tables_dir: str,
+                      last_field: str = "description") -> DataFrame:
     """Processed rows per (channel_id, video_id) pair, NULL ids one group per channel."""
     records = read_table(spark, tables_dir, "video_records", "channel_id", *RAW_FIELDS)
-    return process_videos(records, keys=("channel_id", "video_id"))
+    return process_videos(records, keys=("channel_id", "video_id"), last_field=last_field)
 
 
 # --- jobs over a folder of tables ------------------------------------------------
@@ -102,10 +107,11 @@ def preprocess_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(result.processed_path)
 
 
-def processed_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+def processed_videos(spark: SparkSession, tables_dir: str,
+                     last_field: str = "description") -> DataFrame:
     """Processed rows (one per video_id) of the video records, without writing."""
     use_utc(spark)
-    return process_videos(raw_records(spark, tables_dir))
+    return process_videos(raw_records(spark, tables_dir), last_field=last_field)
 
 
 def default_missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,8 +159,7 @@ def count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def engagement_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: 64-bit view, like and comment totals over the deduplicated videos."""
     use_utc(spark)
-    typed = cleaning.type_raw_records(raw_records(spark, tables_dir))
-    return metrics.engagement_totals(dedup.deduplicate_videos(typed))
+    return metrics.engagement_totals(processed_videos(spark, tables_dir, "comment_count"))
 
 
 def top_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,20 +174,21 @@ def top_videos_by_rate(spark: SparkSession, tables_dir: str, min_views: int = 10
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each processed video's id and the serving-table rules it breaks ('' when valid)."""
-    checked = quality.check_constraints(processed_videos(spark, tables_dir))
+    checked = quality.check_constraints(processed_videos(spark, tables_dir, "title"))
     return checked.select("video_id", "violations")
 
 
 def violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed rows breaking each serving-table rule, every rule listed, plus 'any'."""
-    return quality.violation_counts(quality.check_constraints(processed_videos(spark, tables_dir)))
+    return quality.violation_counts(quality.check_constraints(processed_videos(spark, tables_dir, "title")))
 
 
 def channel_engagement_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel: videos, view/like/comment totals, mean rate and NULL-rate count over
     its per-channel survivors."""
     use_utc(spark)
-    return metrics.channel_engagement_totals(channel_survivors(spark, tables_dir))
+    return metrics.channel_engagement_totals(
+        channel_survivors(spark, tables_dir, "comment_count"))
 
 
 def channel_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,7 +196,8 @@ def channel_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     country."""
     use_utc(spark)
     channels = read_table(spark, tables_dir, "channels")
-    return metrics.channel_leaderboard(channel_survivors(spark, tables_dir), channels)
+    return metrics.channel_leaderboard(
+        channel_survivors(spark, tables_dir, "comment_count"), channels)
 
 
 def channel_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,13 +205,14 @@ def channel_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     subscriber."""
     use_utc(spark)
     channels = read_table(spark, tables_dir, "channels", "channel_id", "subscriber_count")
-    return metrics.channel_reach(channel_survivors(spark, tables_dir), channels)
+    return metrics.channel_reach(
+        channel_survivors(spark, tables_dir, "comment_count"), channels)
 
 
 def top_videos_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each channel's ten most-liked survivors with rank, title, counters and rate."""
     use_utc(spark)
-    top = ranking.top_per_group(channel_survivors(spark, tables_dir), ["channel_id"])
+    top = ranking.top_per_group(channel_survivors(spark, tables_dir, "title"), ["channel_id"])
     return top.select("channel_id", F.col("rank").cast("int"), "video_id", "title",
                       "view_count", "like_count", "comment_count", "engagement_rate")
 
@@ -212,26 +220,28 @@ def top_videos_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def engagement_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed videos per hundredth of engagement rate (bin 100 for rates of 1 or more,
     NULL bin for NULL rates)."""
-    return metrics.engagement_histogram(processed_videos(spark, tables_dir))
+    return metrics.engagement_histogram(processed_videos(spark, tables_dir, "comment_count"))
 
 
 def publish_cadence_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel and UTC month of publish time, how many survivors were published."""
     use_utc(spark)
-    return metrics.publish_cadence_monthly(channel_survivors(spark, tables_dir))
+    return metrics.publish_cadence_monthly(channel_survivors(spark, tables_dir, "publish_time"))
 
 
 def engagement_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Survivors whose rate is more than three standard deviations from their channel's
     mean."""
     use_utc(spark)
-    return metrics.engagement_anomalies(channel_survivors(spark, tables_dir))
+    return metrics.engagement_anomalies(
+        channel_survivors(spark, tables_dir, "comment_count"))
 
 
 def approx_rate_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel: number of non-NULL rates and approximate median and 90th percentile."""
     use_utc(spark)
-    return metrics.approx_rate_percentiles(channel_survivors(spark, tables_dir))
+    return metrics.approx_rate_percentiles(
+        channel_survivors(spark, tables_dir, "comment_count"))
 
 
 def approx_distinct_videos(spark: SparkSession, tables_dir: str) -> DataFrame:

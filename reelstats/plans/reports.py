@@ -136,7 +136,7 @@ def sample_videos_per_channel(spark: SparkSession, tables_dir: str, seed: int =
                               fraction: float = 0.01) -> DataFrame:
     """A reproducible hash-based sample of about one percent of each channel's survivors."""
     use_utc(spark)
-    survivors = channel_survivors(spark, tables_dir).where(F.col("video_id").isNotNull())
+    survivors = channel_survivors(spark, tables_dir, "title").where(F.col("video_id").isNotNull())
     sample = sampling.sample_by_key(survivors, ["channel_id", "video_id"], fraction, seed)
     return sample.select("channel_id", "video_id", "title", "view_count", "like_count",
                          "comment_count", "engagement_rate")
@@ -150,7 +150,7 @@ def view_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def engagement_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each processed video's engagement profile (k-means cluster) and its features."""
-    return modeling.engagement_clusters(processed_videos(spark, tables_dir))
+    return modeling.engagement_clusters(processed_videos(spark, tables_dir, "publish_time"))
 
 
 def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,16 +61,19 @@ def record_commit(spark: SparkSession, base: str, batch_id: int) -> None:
 def last_commit(spark: SparkSession, base: str, before: int | None = None) -> int | None:
     """The newest committed batch id of an output (below ``before`` when given), or
     None when there is none."""
-    try:
-        commits = spark.read.parquet(f"{base}/_commits")
-        if before is not None:
-            commits = commits.where(F.col("batch_id") < before)
-        row = commits.agg(F.max("batch_id")).first()
-    except Exception as exc:  # no commit yet: the folder does not exist
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return None if row is None else row[0]
+    if not folder_exists(spark, f"{base}/_commits"):
+        return None
+    commits = spark.read.schema("batch_id long").parquet(f"{base}/_commits")
+    if before is not None:
+        commits = commits.where(F.col("batch_id") < before)
+    return commits.agg(F.max("batch_id")).first()[0]
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system that its scheme names."""
+    context = spark.sparkContext
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -89,8 +92,13 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
-    """A streaming read of new files under ``path`` (a folder or a glob)."""
+    """A streaming read of new files under ``path`` (a folder or a glob).
+
+    A malformed JSON record stops the stream instead of becoming a row of NULLs.
+    """
     reader = spark.readStream.schema(schema).format(fmt)
+    if fmt == "json":
+        reader = reader.option("mode", "FAILFAST")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for key, value in options.items():

@@ -48,7 +48,7 @@ def merge_batch(batch: DataFrame, batch_id: int, paths: IncrementalPaths, k: int
     """Merge one micro-batch of raw records into snapshot version ``batch_id``."""
     spark = batch.sparkSession
     typed = dedup.deduplicate_videos(
-        cleaning.type_raw_records(batch.select(*RAW_FIELDS)).select(*TYPED.fieldNames()))
+        cleaning.type_raw_records(batch.select(*RAW_FIELDS)).select(*TYPED.fieldNames())).persist()
     last = common.last_commit(spark, paths.snapshots, before=batch_id)
     if last is not None:
         # The newest complete snapshot: versions are committed only after being written.
@@ -61,6 +61,7 @@ def merge_batch(batch: DataFrame, batch_id: int, paths: IncrementalPaths, k: int
     else:
         merged = cleaning.with_engagement_rate(typed)
     common.write_version(merged.select(*PROCESSED_FIELDS), paths.snapshots, batch_id)
+    typed.unpersist()
     written = common.read_version(spark, paths.snapshots, batch_id, PROCESSED)
     ranking.top_videos(written, k).coalesce(1).write.mode("overwrite").parquet(paths.top_videos)
     common.record_commit(spark, paths.snapshots, batch_id)
