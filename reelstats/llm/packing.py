@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm.frames import saved
-from reelstats.llm.tokenizing import text_encoder
+from reelstats.llm.tokenizing import few_rows, text_encoder
 
 #: Short pieces are first joined to bundles of up to this share of a sequence, which
 #: bounds the number of rounds.
@@ -228,7 +228,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
         end = np.array([end_id], encoder.dtype).tobytes()
-        for batch in batches:
+        for batch in few_rows(batches):
             row, start, ids = [], [], []
             for i, text in enumerate(batch.column(1)):
                 every = np.frombuffer(encoder.encode(text.as_py()) + end, encoder.dtype).astype("<u4")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.frames import saved
-from reelstats.llm.tokenizing import text_encoder
+from reelstats.llm.tokenizing import few_rows, text_encoder
 
 #: Byte lengths of the four values that each control byte describes.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
@@ -54,7 +54,7 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id"
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
         end = np.array([end_id], encoder.dtype).tobytes()
-        for batch in batches:
+        for batch in few_rows(batches):
             ids = [encoder.encode(t.as_py()) + end for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())],
                                              ["doc_id", "ids"])

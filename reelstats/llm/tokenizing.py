@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 350_000
+CACHED_WORDS = 300_000
 #: str.split() cuts at these, the tokenizer doesn't count them as white space.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -31,7 +32,7 @@ class Remembered(dict):
         if value is None:
             value = self.compute(key)
         if len(self) >= self.limit:
-            self.older = dict(self)
+            self.older = self.copy()
             self.clear()
         self[key] = value
         return value
@@ -77,6 +78,13 @@ def text_encoder(tokenizer: str) -> TextEncoder:
     return _encoders[key]
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that only a few texts' ids are in memory."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def read_text_file(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
