@@ -4,7 +4,9 @@ Every line is normalised to its lower-cased words and hashed. A host's documents
 counted for each of its lines, and lines above the limits are taken for site furniture.
 A document is rejected when removing them leaves little of it. Copies don't make a line
 frequent: identical texts count once, and a line doesn't count if most of its texts are
-near copies of one another, which their smallest hash of three words shows.
+near copies of one another, which their smallest hashes of three words show. A host's
+pages that hold little but the same furniture are such copies too, and left to the
+removal of near-duplicates where they are most of its texts.
 """
 
 from __future__ import annotations
@@ -28,23 +30,26 @@ REPEAT_WINDOW = 3
 LINE_TEXTS, LINE_SHARE = 10, 0.001
 #: It isn't, if more than this share of its texts belong to one family of near copies.
 SAME_FAMILY = 0.5
+SKETCHES = 8
 #: A document must keep this share of its words.
 KEPT_WORDS = 0.4
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[[ord(c) for c in SYMBOLS]] = True
 _FIELDS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-           "text_key long, family long, lines array<struct<line: long, words: int>>")
+           "text_key long, families array<long>, lines array<struct<line: long, words: int>>")
 _LINE = pa.struct([("line", pa.int64()), ("words", pa.int32())])
 
 
-def families(windows: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
-    """Each text's smallest window hash, which near copies mostly share; 0 if it has none."""
-    out = np.zeros(rows, np.uint64)
+def families(windows: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
+    """Each text's smallest window hashes under some permutations: near copies share most."""
+    out = np.zeros((rows, SKETCHES), np.uint64)
     if len(windows):
         filled, starts = np.unique(row, return_index=True)
-        out[filled] = np.minimum.reduceat(windows, starts)
-    return out
+        for k in range(SKETCHES):
+            out[filled, k] = np.minimum.reduceat(tb.mix(windows + np.uint64(k)), starts)
+    return pa.ListArray.from_arrays(np.arange(0, out.size + 1, SKETCHES, dtype=np.int32),
+                                    out.reshape(-1).view(np.int64))
 
 
 def repeated_words(windows: np.ndarray, first: np.ndarray, row: np.ndarray) -> np.ndarray:
@@ -98,7 +103,7 @@ def measured(texts: tb.Texts) -> list[pa.Array]:
             pa.array(tb.per_row(texts, lines.row[repeated_lines(exact, last > first)])),
             pa.array(tb.per_row(texts, words.row[repeated_words(windows, at, words.row)])),
             pa.array(np.array(keys, np.uint64).view(np.int64)),
-            pa.array(families(windows, words.row[at], texts.rows).view(np.int64)),
+            families(windows, words.row[at], texts.rows),
             pa.ListArray.from_arrays(pa.array(starts), entries)]
 
 
@@ -113,7 +118,7 @@ def measure(docs: DataFrame, doc_id: str, text: str, host: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*ids, *measured(texts)],
                     ["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                     "n_repeat_words", "text_key", "family", "lines"])
+                     "n_repeat_words", "text_key", "families", "lines"])
                 at += texts.rows
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"),
@@ -124,13 +129,16 @@ def measure(docs: DataFrame, doc_id: str, text: str, host: str) -> DataFrame:
 def frequent_lines(texts: DataFrame) -> DataFrame:
     """`host` and `line` of the lines above the limits, from distinct texts' `lines`."""
     sizes = texts.groupBy("host").agg(F.count("*").alias("texts"))
-    per_text = (texts.select("host", "text_key", "family", F.explode("lines").alias("l"))
-                .select("host", "text_key", "family", F.col("l.line").alias("line")).distinct())
-    return (per_text.groupBy("host", "line", "family").agg(F.count("*").alias("n"))
-            .groupBy("host", "line").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
-            .where((F.col("n") >= LINE_TEXTS) & (F.col("most") <= SAME_FAMILY * F.col("n")))
-            .join(sizes, "host").where(F.col("n") >= LINE_SHARE * F.col("texts"))
-            .select("host", "line"))
+    each = texts.select("host", "families", F.explode(F.array_distinct("lines.line")).alias("line"))
+    often = (each.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= LINE_TEXTS)
+             .join(sizes, "host").where(F.col("n") >= LINE_SHARE * F.col("texts"))
+             .select("host", "line", "n"))
+    # Only these lines' texts are told apart by family.
+    largest = (each.join(often, ["host", "line"]).select("host", "line", "n", F.posexplode("families"))
+               .groupBy("host", "line", "n", "pos", "col").agg(F.count("*").alias("size"))
+               .groupBy("host", "line", "n", "pos").agg(F.max("size").alias("size")))
+    return (largest.groupBy("host", "line", "n").agg(F.avg("size").alias("size"))
+            .where(F.col("size") <= SAME_FAMILY * F.col("n")).select("host", "line"))
 
 
 def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -143,7 +151,7 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     count as empty and fail; documents without a host form one host of their own.
     """
     scan = saved(measure(docs, doc_id, text, host), "line-quality")
-    judged = scan.drop("lines", "family").join(words_in_frequent_lines(scan), ["host", "text_key"], "left")
+    judged = scan.drop("lines", "families").join(words_in_frequent_lines(scan), ["host", "text_key"], "left")
     judged = judged.fillna(0, ["frequent_words"])
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", _failed().alias("base_failed"), "frequent_words",

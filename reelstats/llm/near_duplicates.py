@@ -202,7 +202,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     node = unused_name(docs, "node")
     grouped = saved(_grouped(docs, shingle_words, percent, doc_id, text).where("node is not null"), "groups")
     # One text of each group, and the id that it has there.
-    first = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "node")).alias("first")).select(
+    first = grouped.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first")).select(
         F.col("first.doc_id").alias("first_id"), F.col("first.node").alias("first_node"))
 
     @F.arrow_udf("binary")
