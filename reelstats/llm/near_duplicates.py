@@ -29,8 +29,6 @@ from reelstats.llm.frames import saved, unused_name
 CHUNKS, CHUNK_VALUES = 7, 5
 #: Documents and bytes of shingles in one block of a comparison.
 BLOCK_DOCUMENTS, BLOCK_BYTES = 4096, 32 << 20
-#: Up to so many documents with a shared key are told to the workers; beyond, they're joined.
-TOLD_DOCUMENTS = 1_000_000
 COLUMNS = 2048
 
 _VALUES = CHUNKS * CHUNK_VALUES
@@ -108,32 +106,24 @@ def sketches(docs: DataFrame, size: int, doc_id: str, text: str) -> DataFrame:
             .mapInArrow(sketch, "doc_id long, node binary, n_shingles long, keys array<long>"))
 
 
-def _sets_of(docs: DataFrame, size: int, text: str, nodes: DataFrame) -> DataFrame:
-    """`node` and `shingles` (packed hashes) of the given nodes, one row each."""
-    told = None
-    if nodes.count() <= TOLD_DOCUMENTS:
-        told = docs.sparkSession.sparkContext.broadcast(frozenset(
-            r.as_py() for r in nodes.toArrow().column("node")))
+def _sets_of(docs: DataFrame, size: int, doc_id: str, text: str, nodes: DataFrame) -> DataFrame:
+    """`node` and `shingles` (packed hashes) of the given nodes, one row each.
 
+    ``nodes`` has each node's `smallest` document id, so only those documents' texts are
+    read into sets; texts that share the id of another one are told apart by their node.
+    """
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
         for batch in batches:
             for texts in tb.slices(batch.column(0)):
-                found = []
-                for shingles in shingle_sets(texts, size):
-                    node = _digest(shingles)
-                    if len(shingles) and node not in seen and (told is None or node in told.value):
-                        found.append((node, shingles.tobytes()))
-                        if told is not None:
-                            seen.add(node)
+                found = [(_digest(s), s.tobytes()) for s in shingle_sets(texts, size) if len(s)]
                 if found:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(x, pa.binary()) for x in zip(*found)], ["node", "shingles"])
 
-    found = docs.select(text).mapInArrow(select, "node binary, shingles binary")
-    if told is None:
-        found = found.join(nodes, "node", "left_semi")
-    return found.dropDuplicates(["node"])
+    wanted = nodes.select("smallest").distinct()
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).join(
+        wanted, F.col("doc_id").eqNullSafe(F.col("smallest")), "left_semi")
+    return texts.select("text").mapInArrow(select, "node binary, shingles binary").dropDuplicates(["node"])
 
 
 def common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -240,7 +230,8 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int, doc_id: str, tex
     members = saved(entries.join(lists, "key").select(
         "key", "node", "blocks", F.pmod(F.xxhash64("node", "key"), F.col("blocks")).cast("int").alias("block")),
         "members")
-    sets = _sets_of(docs, shingle_words, text, members.select("node").distinct())
+    sets = _sets_of(docs, shingle_words, doc_id, text,
+                    nodes.join(members.select("node").distinct(), "node", "left_semi"))
     tasks = members.select("key", "node", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
                            .alias("other")).select(
         "key", "node", "block", F.least("block", "other").alias("low"),

@@ -60,7 +60,6 @@ def test_groups_equal_those_of_all_pairs(spark, copies):
 
 def test_large_groups_are_compared_in_blocks(spark, copies, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 7)
-    monkeypatch.setattr(near_duplicates, "TOLD_DOCUMENTS", 0)
     test_groups_equal_those_of_all_pairs(spark, copies)
 
 
