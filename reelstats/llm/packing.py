@@ -175,11 +175,11 @@ def place(items: DataFrame, capacity: int) -> DataFrame:
                 .select("id", "size")
                 .unionByName(pairs.where("room > size").select(
                     F.col("partner").alias("id"), (F.col("room") - F.col("size")).alias("size"))))
-        before = total[0]
+        before = total
         total = waiting.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-        if total[0]:
-            room = gaps.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-        share = (before - total[0]) / before
+        # What was placed has left the gaps; some may be full, so their number is a bound.
+        room = room[0] + opened, room[1] + opened * capacity - (before[1] - total[1])
+        share = (before[0] - total[0]) / before[0]
     out = placed[0]
     for more in placed[1:]:
         out = out.unionByName(more)
