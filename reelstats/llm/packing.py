@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm.frames import saved
@@ -116,6 +116,13 @@ def across(counts: dict[int, tuple[int, int]]) -> tuple[list[tuple[int, int, int
     return runs, dict(stack)
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows of whole numbers. As an Arrow table, Spark knows their size when it plans a join."""
+    names = [field.split()[0] for field in schema.split(", ")]
+    return spark.createDataFrame(pa.table({n: pa.array([r[i] for r in rows], pa.int64())
+                                           for i, n in enumerate(names)}), schema)
+
+
 def place(items: DataFrame, capacity: int) -> DataFrame:
     """Give every item (unique `id` long, `size` int from 1 to ``capacity``) its place:
     `id`, `sequence_id`, `offset`."""
@@ -155,7 +162,7 @@ def place(items: DataFrame, capacity: int) -> DataFrame:
             matched[part] = max(matched.get(part, 0), first + count)
         pairs = swept.where(~unmatched).select("id", "size", "partner", "room")
         if runs:
-            run = spark.createDataFrame(runs, "part int, first long, n long, gap_part int, top long")
+            run = _small_table(spark, runs, "part int, first long, n long, gap_part int, top long")
             crossing = (swept.where(unmatched & (F.col("kind") == _ITEM)).join(run, "part")
                         .where("rank >= first and rank < first + n")
                         .select("id", "size", "gap_part", (F.col("top") - F.col("rank") + F.col("first"))
@@ -166,8 +173,8 @@ def place(items: DataFrame, capacity: int) -> DataFrame:
             pairs = pairs.unionByName(crossing.join(gap, ["gap_part", "gap_rank"]).drop("gap_part", "gap_rank"))
         placed.append(pairs.select("id", F.col("partner").alias("sequence_id"),
                                    (capacity - F.col("room")).cast("int").alias("offset")))
-        bounds = spark.createDataFrame([(r[0], kept.get(r[0], 0), matched.get(r[0], 0)) for r in left],
-                                       "part int, gaps_kept long, items_matched long")
+        bounds = _small_table(spark, [(r[0], kept.get(r[0], 0), matched.get(r[0], 0)) for r in left],
+                              "part int, gaps_kept long, items_matched long")
         rest = swept.where(unmatched).join(bounds, "part")
         waiting = rest.where((F.col("kind") == _ITEM) & (F.col("rank") >= F.col("items_matched"))
                              ).select("id", "size")
