@@ -3,10 +3,7 @@
 Every line is normalised to its lower-cased words and hashed. A host's documents are
 counted for each of its lines, and lines above the limits are taken for site furniture.
 A document is rejected when removing them leaves little of it. Copies don't make a line
-frequent: identical texts count once, and a line doesn't count if most of its texts are
-near copies of one another, which their smallest hashes of three words show. A host's
-pages that hold little but the same furniture are such copies too, and left to the
-removal of near-duplicates where they are most of its texts.
+frequent: of texts that have nearly all their words in common, only one counts.
 """
 
 from __future__ import annotations
@@ -16,11 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm import textbatch as tb
 from reelstats.llm.frames import saved, unused_name
+from reelstats.llm.near_duplicates import linked, shingle_sets
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -28,30 +26,22 @@ MAX_REPEATED_PERCENT = 50
 REPEAT_WINDOW = 3
 #: A line is frequent in a host from so many distinct texts, and this share of the host's.
 LINE_TEXTS, LINE_SHARE = 10, 0.001
-#: It isn't, if more than this share of its texts belong to one family of near copies.
-SAME_FAMILY = 0.5
-SKETCHES = 8
+#: Texts are near copies if they share this percentage of their different words.
+NEAR_COPY_PERCENT = 80
+#: So many texts of each line are compared at once; most lines need no others.
+FIRST_TEXTS = 2 * LINE_TEXTS
+#: Up to so many texts are looked up by a broadcast of their hashes.
+BROADCAST_TEXTS = 500_000
 #: A document must keep this share of its words.
 KEPT_WORDS = 0.4
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[[ord(c) for c in SYMBOLS]] = True
 _FIELDS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-           "text_key long, families array<long>, lines array<struct<line: long, words: int>>")
+           "text_key long, lines array<struct<line: long, words: int>>")
 _LINE = pa.struct([("line", pa.int64()), ("words", pa.int32())])
 
 
-def families(windows: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
-    """Each text's smallest window hashes under some permutations: near copies share most."""
-    out = np.zeros((rows, SKETCHES), np.uint64)
-    if len(windows):
-        filled, starts = np.unique(row, return_index=True)
-        for k in range(SKETCHES):
-            out[filled, k] = np.minimum.reduceat(tb.mix(windows + np.uint64(k)), starts)
-    return pa.ListArray.from_arrays(np.arange(0, out.size + 1, SKETCHES, dtype=np.int32),
-                                    out.reshape(-1).view(np.int64))
-
-
 def repeated_words(windows: np.ndarray, first: np.ndarray, row: np.ndarray) -> np.ndarray:
     """Marks the words that lie in a window found twice or more in the same text."""
     marked = np.zeros(len(row), dtype=bool)
@@ -76,6 +66,14 @@ def repeated_lines(keys: np.ndarray, filled: np.ndarray) -> np.ndarray:
     return marked
 
 
+def text_keys(texts: tb.Texts) -> pa.Array:
+    """A hash of each text."""
+    raw = texts.data.tobytes()
+    keys = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in
+            zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist())]
+    return pa.array(np.array(keys, np.uint64).view(np.int64))
+
+
 def measured(texts: tb.Texts) -> list[pa.Array]:
     """The columns of `measure` for some texts."""
     words, lines = tb.words(texts), tb.lines(texts)
@@ -94,16 +92,12 @@ def measured(texts: tb.Texts) -> list[pa.Array]:
     entries = pa.StructArray.from_arrays(
         [pa.array(line.view(np.int64)), pa.array((last - first)[filled].astype(np.int32))], fields=list(_LINE))
     starts = np.searchsorted(row, np.arange(texts.rows + 1)).astype(np.int32)
-    raw = texts.data.tobytes()
-    keys = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in
-            zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist())]
     return [pa.array(tb.per_row(texts, words.row)),
             pa.array(tb.per_row(texts, words.row, characters[words.end] - characters[words.start])),
             pa.array(symbols[texts.offsets[1:]] - symbols[texts.offsets[:-1]]),
             pa.array(tb.per_row(texts, lines.row[repeated_lines(exact, last > first)])),
             pa.array(tb.per_row(texts, words.row[repeated_words(windows, at, words.row)])),
-            pa.array(np.array(keys, np.uint64).view(np.int64)),
-            families(windows, words.row[at], texts.rows),
+            text_keys(texts),
             pa.ListArray.from_arrays(pa.array(starts), entries)]
 
 
@@ -118,7 +112,7 @@ def measure(docs: DataFrame, doc_id: str, text: str, host: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*ids, *measured(texts)],
                     ["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                     "n_repeat_words", "text_key", "families", "lines"])
+                     "n_repeat_words", "text_key", "lines"])
                 at += texts.rows
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"),
@@ -126,19 +120,64 @@ def measure(docs: DataFrame, doc_id: str, text: str, host: str) -> DataFrame:
                        F.col(text).alias("text")).mapInArrow(scan, f"doc_id long, host string, {_FIELDS}")
 
 
-def frequent_lines(texts: DataFrame) -> DataFrame:
-    """`host` and `line` of the lines above the limits, from distinct texts' `lines`."""
-    sizes = texts.groupBy("host").agg(F.count("*").alias("texts"))
-    each = texts.select("host", "families", F.explode(F.array_distinct("lines.line")).alias("line"))
-    often = (each.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= LINE_TEXTS)
-             .join(sizes, "host").where(F.col("n") >= LINE_SHARE * F.col("texts"))
-             .select("host", "line", "n"))
-    # Only these lines' texts are told apart by family.
-    largest = (each.join(often, ["host", "line"]).select("host", "line", "n", F.posexplode("families"))
-               .groupBy("host", "line", "n", "pos", "col").agg(F.count("*").alias("size"))
-               .groupBy("host", "line", "n", "pos").agg(F.max("size").alias("size")))
-    return (largest.groupBy("host", "line", "n").agg(F.avg("size").alias("size"))
-            .where(F.col("size") <= SAME_FAMILY * F.col("n")).select("host", "line"))
+def word_sets(docs: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
+    """`text_key` and `word_set` (hashes of the different words) of the ``wanted`` keys."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in tb.slices(batch.column(0)):
+                sets = [s.view(np.int64) for s in shingle_sets(texts, 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [text_keys(texts), pa.array(sets, pa.list_(pa.int64()))], ["text_key", "word_set"])
+
+    keys = saved(wanted.select("text_key").distinct(), "wanted-texts")
+    if keys.count() <= BROADCAST_TEXTS:
+        keys = F.broadcast(keys)
+    return (docs.select(text).mapInArrow(read, "text_key long, word_set array<long>")
+            .join(keys, "text_key", "left_semi").dropDuplicates(["text_key"]))
+
+
+def frequent_lines(places: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """`host` and `line` of the lines with `LINE_TEXTS` texts of which no two are near copies.
+
+    ``places`` has `host`, `line`, `text_key` and `n`, the number of the line's texts. Texts
+    are taken in the order of their keys, and each that is no near copy of one taken before
+    counts. Most lines are decided by their first texts. For the others, every round takes
+    one more text and drops its near copies.
+    """
+    line = ["host", "line"]
+    order = Window.partitionBy(line).orderBy("text_key")
+    first = saved(places.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= FIRST_TEXTS),
+                  "first-texts")
+
+    def decide(group: pa.Table) -> pa.Table:
+        group = group.sort_by("text_key")
+        sets = [s.values.to_numpy().view(np.uint64) for s in group["word_set"]]
+        near, taken = linked(sets, sets, NEAR_COPY_PERCENT), []
+        for i in range(len(sets)):
+            if not near[i, taken].any():
+                taken.append(i)
+        return group.select(line).slice(0, int(len(taken) >= LINE_TEXTS))
+
+    frequent = saved(first.join(word_sets(docs, text, first), "text_key").select(*line, "text_key", "word_set")
+                     .groupBy(line).applyInArrow(decide, "host string, line long"), "frequent-lines")
+    left = saved(places.where(F.col("n") > FIRST_TEXTS).join(frequent, line, "left_anti")
+                 .select(*line, "text_key"), "undecided-lines")
+    if left.isEmpty():
+        return frequent
+    sets = saved(word_sets(docs, text, left), "word-sets")
+    others = sets.select(F.col("text_key").alias("taken"), F.col("word_set").alias("taken_set"))
+    shared = F.size(F.array_intersect("word_set", "taken_set"))
+    union = F.size("word_set") + F.size("taken_set") - shared
+    for _ in range(LINE_TEXTS - 1):
+        left = left.join(left.groupBy(line).agg(F.min("text_key").alias("taken")), line)
+        apart = (left.select("text_key", "taken").distinct().join(sets, "text_key").join(others, "taken")
+                 .where(100 * shared < NEAR_COPY_PERCENT * union).select("text_key", "taken"))
+        left = saved(left.join(apart, ["text_key", "taken"], "left_semi").select(*line, "text_key"),
+                     "undecided-lines")
+        if left.isEmpty():
+            break
+    return frequent.unionByName(left.select(line).distinct())
 
 
 def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -151,7 +190,7 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     count as empty and fail; documents without a host form one host of their own.
     """
     scan = saved(measure(docs, doc_id, text, host), "line-quality")
-    judged = scan.drop("lines", "families").join(words_in_frequent_lines(scan), ["host", "text_key"], "left")
+    judged = scan.drop("lines").join(words_in_frequent_lines(scan, docs, text), ["host", "text_key"], "left")
     judged = judged.fillna(0, ["frequent_words"])
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", _failed().alias("base_failed"), "frequent_words",
@@ -167,12 +206,19 @@ def _depleted() -> F.Column:
     return F.col("n_words") - F.col("frequent_words") < KEPT_WORDS * F.col("n_words")
 
 
-def words_in_frequent_lines(scan: DataFrame) -> DataFrame:
+def words_in_frequent_lines(scan: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """`host`, `text_key` and `frequent_words` of the distinct texts with such lines."""
     distinct = scan.where("size(lines) > 0").dropDuplicates(["host", "text_key"])
-    return (distinct.select("host", "text_key", F.explode("lines").alias("l"))
-            .select("host", "text_key", F.col("l.line").alias("line"), F.col("l.words").alias("words"))
-            .join(frequent_lines(distinct), ["host", "line"])
+    sizes = distinct.groupBy("host").agg(F.count("*").alias("texts"))
+    often = (distinct.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
+             .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= LINE_TEXTS)
+             .join(sizes, "host").where(F.col("n") >= LINE_SHARE * F.col("texts"))
+             .select("host", "line", "n"))
+    places = saved(distinct.select("host", "text_key", F.explode("lines").alias("l"))
+                   .select("host", "text_key", F.col("l.line").alias("line"), F.col("l.words").alias("words"))
+                   .join(often, ["host", "line"])
+                   .groupBy("host", "line", "n", "text_key").agg(F.sum("words").alias("words")), "line-texts")
+    return (places.join(frequent_lines(places, docs, text), ["host", "line"])
             .groupBy("host", "text_key").agg(F.sum("words").alias("frequent_words")))
 
 
@@ -182,7 +228,7 @@ def keep_good_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     key = unused_name(docs, "judged")
     scan = saved(measure(docs, doc_id, text, host), "line-quality")
     depleted = (scan.where(~_failed()).select("host", "text_key", "n_words").distinct()
-                .join(words_in_frequent_lines(scan), ["host", "text_key"]).where(_depleted())
+                .join(words_in_frequent_lines(scan, docs, text), ["host", "text_key"]).where(_depleted())
                 .select(F.col("host").alias("from_host"), F.col("text_key").alias("from_text")))
 
     @F.arrow_udf("struct<n_words: long, n_repeat_words: long, text_key: long>")

@@ -96,6 +96,20 @@ def test_furniture_depletes_and_copies_do_not(spark):
     assert rows.columns == docs.columns and {r.doc_id for r in rows.collect()} == kept
 
 
+def test_pages_that_are_mostly_the_same_furniture_are_rejected(spark):
+    menu = "\n".join(" ".join(prose(900 + k, 14)) for k in range(5))
+    pages = [(i, menu + "\n" + " ".join(prose(i, 30)), "site", "x") for i in range(200)]
+    # On another site, near copies of one page outnumber the texts compared first.
+    lines = [" ".join(prose(500 + k, 12)) for k in range(12)]
+    near = [(300 + i, "\n".join([*lines, f"edit {i}"]), "other", "x") for i in range(60)]
+    mixed = [(400 + i, lines[0] + "\n" + " ".join(prose(400 + i, 60)), "other", "x") for i in range(12)]
+    docs = spark.createDataFrame(pages + near + mixed, SCHEMA)
+    judged = {r.doc_id: r for r in line_quality.judge_quality(docs).collect()}
+    assert {i for i, r in judged.items() if r.kept} == {r[0] for r in near + mixed}
+    assert {judged[r[0]].frequent_words for r in near + mixed} == {12}
+    assert {r.doc_id for r in line_quality.keep_good_documents(docs).collect()} == {r[0] for r in near + mixed}
+
+
 def test_toxicity_is_learned_for_held_out_texts(spark):
     # Made-up labelled texts; the stem "grumbo" stands for an insult that no list has.
     def text(i: int) -> str:
