@@ -1,7 +1,7 @@
 """Quality rules for documents: repetition within a text, and lines that recur across texts.
 
 Every line is normalised to its lower-cased words and hashed. A host's documents are
-counted for each of its lines, and lines above the limits are taken for site furniture.
+counted for each of its lines, and lines above the limit are taken for site furniture.
 A document is rejected when removing them leaves little of it. Copies don't make a line
 frequent: of texts that have nearly all their words in common, only one counts.
 """
@@ -24,8 +24,8 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 REPEAT_WINDOW = 3
-#: A line is frequent in a host from so many distinct texts, and this share of the host's.
-LINE_TEXTS, LINE_SHARE = 10, 0.001
+#: A line is frequent in a host from so many distinct texts, however many the host has.
+LINE_TEXTS = 10
 #: Texts are near copies if they share this percentage of their different words.
 NEAR_COPY_PERCENT = 80
 #: So many texts of each line are compared at once; most lines need no others.
@@ -209,11 +209,8 @@ def _depleted() -> F.Column:
 def words_in_frequent_lines(scan: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """`host`, `text_key` and `frequent_words` of the distinct texts with such lines."""
     distinct = scan.where("size(lines) > 0").dropDuplicates(["host", "text_key"])
-    sizes = distinct.groupBy("host").agg(F.count("*").alias("texts"))
     often = (distinct.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
-             .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= LINE_TEXTS)
-             .join(sizes, "host").where(F.col("n") >= LINE_SHARE * F.col("texts"))
-             .select("host", "line", "n"))
+             .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= LINE_TEXTS))
     places = saved(distinct.select("host", "text_key", F.explode("lines").alias("l"))
                    .select("host", "text_key", F.col("l.line").alias("line"), F.col("l.words").alias("words"))
                    .join(often, ["host", "line"])

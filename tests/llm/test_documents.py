@@ -110,6 +110,16 @@ def test_pages_that_are_mostly_the_same_furniture_are_rejected(spark):
     assert {r.doc_id for r in line_quality.keep_good_documents(docs).collect()} == {r[0] for r in near + mixed}
 
 
+def test_furniture_is_found_on_large_hosts(spark):
+    menu = "\n".join(" ".join(prose(900 + k, 14)) for k in range(5))
+    pages = [(i, menu + "\n" + " ".join(prose(i, 30)), "site", "x") for i in range(12)]
+    docs = spark.createDataFrame(pages, SCHEMA).unionByName(spark.range(1000, 14_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"),
+        F.lit("site").alias("source"), F.lit("x").alias("kept")))
+    judged = line_quality.judge_quality(docs).where("doc_id < 1000").collect()
+    assert [(r.frequent_words, r.kept) for r in judged] == [(70, False)] * 12
+
+
 def test_toxicity_is_learned_for_held_out_texts(spark):
     # Made-up labelled texts; the stem "grumbo" stands for an insult that no list has.
     def text(i: int) -> str:
