@@ -2,7 +2,7 @@
 
 Each page is read once into its text blocks. For every block, the hashes of the element
 subtrees around it are kept. Spark counts each subtree per host, over pages with different
-main paragraphs, and blocks inside subtrees that recur are deleted. Elements that HTML or
+text, and blocks inside subtrees that recur are deleted. Elements that HTML or
 their class names declare as menus, adverts or the like are left out at once, as a site
 with few pages repeats too little. Where a page marks its article, only that counts.
 """
@@ -142,27 +142,27 @@ def page_blocks(page: str | None) -> list[Block]:
     return [Block(*b) for b in zip(texts, around, inside)]
 
 
-_BLOCKS = "blocks array<struct<text: string, within: array<long>>>, main long"
+_BLOCKS = "blocks array<struct<text: string, within: array<long>>>, content long"
 
 
 def _with_blocks(pages: DataFrame, page_id: str, url: str, page: str) -> DataFrame:
-    """`page_id`, `url`, `host`, the `blocks` that may be main text, and `main`, a hash of the
-    longest one."""
+    """`page_id`, `url`, `host`, the `blocks` that may be main text, and `content`, a hash of
+    all their texts."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks, main = [], []
+            blocks, content = [], []
             for value in batch.column(3):
                 found = page_blocks(value.as_py())
                 if any(b.article for b in found):
                     found = [b for b in found if b.article]
                 blocks.append([{"text": b.text, "within": b.within} for b in found])
-                longest = max((b.text for b in found), key=len, default="")
-                main.append(xxhash.xxh3_64_intdigest(longest.encode("utf-8", "replace")) - (1 << 63))
+                whole = "\0".join(b.text for b in found)
+                content.append(xxhash.xxh3_64_intdigest(whole.encode("utf-8", "replace")) - (1 << 63))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array(blocks, pa.list_(pa.struct(
-                    [("text", pa.string()), ("within", pa.list_(pa.int64()))]))), pa.array(main)],
-                ["page_id", "url", "host", "blocks", "main"])
+                    [("text", pa.string()), ("within", pa.list_(pa.int64()))]))), pa.array(content)],
+                ["page_id", "url", "host", "blocks", "content"])
 
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[^:]*://([^/?#]*)", 1))
     return (pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), host.alias("host"),
@@ -180,9 +180,9 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     a URL count as one host.
     """
     read = saved(_with_blocks(pages, page_id, url, page), "page-blocks")
-    sizes = read.groupBy("host").agg(F.count_distinct("main").alias("pages"))
+    sizes = read.groupBy("host").agg(F.count_distinct("content").alias("pages"))
     template = saved(
-        read.select("host", "main", F.explode(F.flatten("blocks.within")).alias("subtree")).distinct()
+        read.select("host", "content", F.explode(F.flatten("blocks.within")).alias("subtree")).distinct()
         .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
         .join(sizes, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
         .select("host", "subtree"), "page-templates")

@@ -40,6 +40,15 @@ def test_templates_are_removed_per_host(spark):
     assert len(found) == len(rows) and html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_templates_are_removed_below_a_long_repeated_notice(spark):
+    notice = "All texts on this site belong to their authors and may not be copied. " * 5
+    rows = [(i, f"http://a.org/{i}", f"<body><div class=q7>{notice}</div><div class=q8>Buy now</div>"
+                                     f"<div><p>Story {i}</p></div></body>") for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == {
+        i: f"Story {i}" for i in range(12)}
+
+
 def test_longest_site_rule_wins(spark):
     rules = [url_rules.site_rule("allow", "org/"), url_rules.site_rule("block", "example.org/en/1")]
     cases = {"https://Www.Example.ORG/en/10?x#y": ("www.example.org", "/en/10", "example.org/en/1", "block"),
