@@ -21,10 +21,8 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.frames import saved
 
-#: A subtree belongs to a host's template from so many pages, and this share of its pages.
-TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.01
-#: Up to so many template subtrees are broadcast; beyond, pages are joined to them by host.
-BROADCAST_SUBTREES = 500_000
+#: A subtree belongs to a host's template from so many pages, however many the host has.
+TEMPLATE_PAGES = 5
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark
@@ -179,17 +177,15 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     and character references decoded. A NULL or empty page has an empty text. Pages without
     a URL count as one host.
     """
-    read = saved(_with_blocks(pages, page_id, url, page), "page-blocks")
-    sizes = read.groupBy("host").agg(F.count_distinct("content").alias("pages"))
-    template = saved(
-        read.select("host", "content", F.explode(F.flatten("blocks.within")).alias("subtree")).distinct()
-        .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
-        .join(sizes, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
-        .select("host", "subtree"), "page-templates")
-    by_host = template.groupBy("host").agg(F.collect_list("subtree").alias("template"))
-    if template.count() <= BROADCAST_SUBTREES:
-        by_host = F.broadcast(by_host)
-    kept = F.filter("blocks", lambda b: F.col("template").isNull()
-                    | ~F.arrays_overlap(b["within"], F.col("template")))
-    return (read.join(by_host, "host", "left")
+    read = saved(_with_blocks(pages, page_id, url, page).withColumn("row", F.monotonically_increasing_id()),
+                 "page-blocks")
+    template = (read.select("host", "content", F.explode(F.flatten("blocks.within")).alias("subtree")).distinct()
+                .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
+                .select("host", "subtree"))
+    removed = saved(
+        read.select("host", "row", F.posexplode("blocks.within").alias("at", "within"))
+        .select("host", "row", "at", F.explode("within").alias("subtree")).join(template, ["host", "subtree"])
+        .groupBy("row").agg(F.collect_set("at").alias("removed")), "template-blocks")
+    kept = F.filter("blocks", lambda b, at: F.col("removed").isNull() | ~F.array_contains("removed", at))
+    return (read.join(removed, "row", "left")
             .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text")))

@@ -49,6 +49,15 @@ def test_templates_are_removed_below_a_long_repeated_notice(spark):
         i: f"Story {i}" for i in range(12)}
 
 
+def test_templates_of_few_pages_are_removed_on_large_hosts(spark):
+    pages = spark.range(700).select(
+        F.col("id").alias("page_id"), F.lit("http://a.org/").alias("url"),
+        F.concat(F.lit("<body>"), F.when(F.col("id") < 6, "<div class=q7>Buy now</div>").otherwise(""),
+                 F.lit("<p>Story "), "id", F.lit("</p></body>")).alias("html"))
+    found = html_text.extract_text(pages).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(700)}
+
+
 def test_longest_site_rule_wins(spark):
     rules = [url_rules.site_rule("allow", "org/"), url_rules.site_rule("block", "example.org/en/1")]
     cases = {"https://Www.Example.ORG/en/10?x#y": ("www.example.org", "/en/10", "example.org/en/1", "block"),
