@@ -29,7 +29,6 @@ TRAINING_ROWS = 20_000
 CALIBRATION_SHARE = 0.3
 TREES, DEPTH = 20, 3
 STEM_BYTES = (5, 6, 7)
-MAX_STEMS = 5_000
 #: Words between an insult and a second-person pronoun that is taken to be its target.
 NEAR_WORDS = 5
 
@@ -150,38 +149,31 @@ def _calibrated(trees: GBTClassificationModel, calibration: IsotonicRegressionMo
 def toxic_stems(rows: DataFrame, toxic: int, clean: int) -> np.ndarray:
     """Hashes of word stems that stand in toxic texts far more often than chance allows.
 
-    ``rows`` has `text` and `toxic`; the counts are those of its rows. At most `MAX_STEMS`.
+    ``rows`` has `text` and `toxic`; the counts are those of its rows.
     """
-    def count(wanted: np.ndarray | None):
-        def stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = [np.zeros(0, np.uint64)]
-            for batch in batches:
-                for texts in tb.slices(batch.column(0)):
-                    low = tb.lower_ascii(texts)
-                    words = tb.words(low, _LETTER | _SIGN)
-                    for at, hashes in _stems(low, words):
-                        row = words.row[at]
-                        if wanted is not None:
-                            row, hashes = (x[np.isin(hashes, wanted)] for x in (row, hashes))
-                        found.append(np.unique(np.rec.fromarrays([row, hashes])).f1 if len(row) else hashes)
-            stem, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(stem.view(np.int64)), pa.array(n)], ["stem", "n"])
-        return stems
+    def stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [np.zeros(0, np.uint64)]
+        for batch in batches:
+            for texts in tb.slices(batch.column(0)):
+                low = tb.lower_ascii(texts)
+                words = tb.words(low, _LETTER | _SIGN)
+                for at, hashes in _stems(low, words):
+                    found.append(np.unique(np.rec.fromarrays([words.row[at], hashes])).f1 if len(at) else hashes)
+        stem, n = np.unique(np.concatenate(found), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(stem.view(np.int64)), pa.array(n)], ["stem", "n"])
+
+    def counted(label: int, name: str) -> DataFrame:
+        return (rows.where(F.col("toxic") == label).select("text").mapInArrow(stems, "stem long, n long")
+                .groupBy("stem").agg(F.sum("n").alias(name)))
 
     if not toxic or not clean:
         return np.zeros(0, np.uint64)
-    counted = rows.where("toxic = 1").select("text").mapInArrow(count(None), "stem long, n long") \
-        .groupBy("stem").agg(F.sum("n").alias("n"))
+    in_toxic = saved(counted(1, "n"), "toxic-stems")
     # By chance, about one stem stands in so many toxic texts and in no others.
-    least = math.log(max(2, counted.count())) / math.log((toxic + clean) / toxic)
-    top = counted.where(F.col("n") >= least).orderBy(F.desc("n"), "stem").limit(MAX_STEMS).toArrow()
-    stems = np.sort(top["stem"].to_numpy().view(np.uint64))
-    others = (rows.where("toxic = 0").select("text").mapInArrow(count(stems), "stem long, n long")
-              .groupBy("stem").agg(F.sum("n").alias("n")).toArrow())
-    in_clean = dict(zip(others["stem"].to_pylist(), others["n"].to_pylist()))
-    kept = [s for s, n in zip(top["stem"].to_pylist(), top["n"].to_pylist())
-            if in_clean.get(s, 0) / clean <= 0.02 * n / toxic]
-    return np.sort(np.array(kept, np.int64).view(np.uint64))
+    least = math.log(max(2, in_toxic.count())) / math.log((toxic + clean) / toxic)
+    kept = (in_toxic.where(F.col("n") >= least).join(counted(0, "others"), "stem", "left")
+            .where(F.coalesce("others", F.lit(0)) / clean <= 0.02 * F.col("n") / toxic).select("stem").toArrow())
+    return np.sort(kept["stem"].to_numpy().view(np.uint64))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",

@@ -138,6 +138,17 @@ def test_toxicity_is_learned_for_held_out_texts(spark):
     assert right >= 0.97 * len(rows)
 
 
+def test_common_words_do_not_crowd_out_a_rare_insult(spark):
+    # Made-up labelled texts; "grumbo" stands for an insult in half of the toxic ones.
+    common = " ".join(prose(1, 6000))
+    rows = spark.range(80).select(
+        F.concat(F.lit(common), F.when(F.col("id") < 20, " grumbo").otherwise("")).alias("text"),
+        (F.col("id") < 40).cast("int").alias("toxic"))
+    texts = next(toxicity.tb.slices(toxicity.pa.array(["grumbo"])))
+    expected = [h for _, found in toxicity._stems(texts, toxicity.tb.words(texts)) for h in found.tolist()]
+    assert toxicity.toxic_stems(rows, 40, 40).tolist() == sorted(expected)
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a", "s", "x")], SCHEMA)
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
