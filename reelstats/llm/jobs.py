@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import (html_text, line_quality, near_duplicates, packing, piece_transducer, token_counts,
-                           token_store, toxicity, url_rules, vector_search)
+from reelstats.llm import (html_text, licence_scan, line_quality, near_duplicates, packing, piece_transducer,
+                           token_alignment, token_counts, token_store, toxicity, url_rules, vector_search)
 from reelstats.llm.tokenizing import read_text_file
 from reelstats.session import new_work_dir
 from reelstats.sources.tables import read_table
@@ -113,12 +113,47 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
 
 
+#: Short notices that always give their label, whatever else a text says.
+NOTICES = [
+    licence_scan.Licence("mit", "under the mit license"),
+    licence_scan.Licence("apache-2", "apache license version 2"),
+    licence_scan.Licence("cc-by-nc", "cc by nc"),
+]
+
+
+def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names or quotes: how often and where it has one of the
+    short notices, their labels, all labels, and the best score of any licence."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    found = licence_scan.find_licences(docs, NOTICES + licence_scan.LICENCES)
+    notices = F.filter("licences", lambda p: p.licence < len(NOTICES))
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(
+        F.transform(places, lambda p: p.label))), ",")
+    return found.select("doc_id", "n_words", "licences", notices.alias("notices")).select(
+        "doc_id", "n_words", F.size("notices").cast("long").alias("n_base"),
+        F.array_min("notices.start").cast("long").alias("first_word"),
+        F.array_max("notices.start").cast("long").alias("last_word"),
+        labels(F.col("notices")).alias("base_labels"), labels(F.col("licences")).alias("labels"),
+        F.coalesce(F.array_max("licences.score"), F.lit(0.0)).alias("score"))
+
+
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding among all others."""
     vectors = read_table(spark, tables_dir, "embeddings", "vec_id", "embedding")
     return vector_search.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
 
 
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut each document: numbers of tokens,
+    groups and links, how common the linked pairs are, and a digest of the groups."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
+    aligned = token_alignment.align_tokens(docs, read_text_file(tokenizer_file("byte_bpe_50k.json")), model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
 def piece_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives the text again."""
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
