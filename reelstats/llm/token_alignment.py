@@ -23,21 +23,21 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from reelstats.llm.frames import saved, unused_name
 from reelstats.llm.textbatch import mix
-from reelstats.llm.tokenizing import Remembered
+from reelstats.llm.token_counts import PIECE
 
-CACHED_WORDS = 300_000
 #: Vectors are cut into chunks of so many counts, and so many chunks are added at a time.
 CHUNK, FAN_IN = 1 << 14, 64
 SPACE = "▁"
-#: A space between two other characters that aren't white space: both tokenizers cut before it.
-_CUT = re.compile(r"(?<=\S)(?= \S)")
+#: On runs of white space as long as this, the faster library can run out of stack.
+_LONG_SPACE = re.compile(r"\s{5000}")
 
-IDS = "struct<a: binary, b: binary>"
 FOUND = ("struct<n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, n_best: bigint, "
          "count_sum: bigint, groups: string>")
 
@@ -56,8 +56,12 @@ class Vocabularies:
     def __init__(self, tokenizer: str, model: bytes):
         settings = json.loads(tokenizer)
         before = settings["pre_tokenizer"]
-        if settings["normalizer"] is not None or before["type"] != "ByteLevel" or before["add_prefix_space"]:
-            raise ValueError("alignment needs a byte-level BPE tokenizer without a normalizer")
+        vocabulary, merges = settings["model"]["vocab"], settings["model"]["merges"]
+        made = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+        if (settings["normalizer"] is not None or before["type"] != "ByteLevel" or before["add_prefix_space"]
+                or not before["use_regex"] or made != sorted(made)):
+            raise ValueError("alignment needs a byte-level BPE tokenizer without a normalizer, with ids in "
+                             "the order of its merges")
         self.library = Tokenizer.from_str(tokenizer)
         self.library.encode_special_tokens = True
         self.pieces = SentencePieceProcessor(model_proto=model)
@@ -68,9 +72,6 @@ class Vocabularies:
             if number not in special:
                 self.a[number] = bytes(characters[c] for c in token)
         self.b = [self._piece_bytes(i) for i in range(self.pieces.vocab_size())]
-        # Pieces with a space inside could reach across a cut.
-        self.by_word = not any(SPACE in self.pieces.id_to_piece(i).lstrip(SPACE)
-                               for i in range(len(self.b)))
 
     def _piece_bytes(self, number: int) -> bytes:
         piece = self.pieces.id_to_piece(number)
@@ -140,23 +141,23 @@ class Encoder:
 
     def __init__(self, vocabularies: Vocabularies):
         self.v = vocabularies
-        self.words = Remembered(self._encode, CACHED_WORDS)
-
-    def _encode(self, text: str) -> tuple[bytes, bytes] | None:
-        """None where a tokenizer's bytes differ from the text's."""
-        a = self.v.library.encode(text, add_special_tokens=False).ids
-        b = self.v.pieces.encode(text[1:])
-        raw = text.encode()
-        if b"".join([self.v.a[i] for i in a]) != raw or b"".join([self.v.b[i] for i in b]) != raw:
-            return None
-        return np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()
+        # The same vocabulary in a faster library: there a token's id is its rank as well.
+        self.ranks = Encoding("a", pat_str=PIECE, special_tokens={}, mergeable_ranks={
+            token: i for i, token in enumerate(vocabularies.a) if token})
 
     def encode(self, text: str | None) -> tuple[bytes, bytes]:
+        """No ids where a tokenizer's bytes differ from the text's."""
         if not text:
             return b"", b""
-        words = _CUT.split(" " + text) if self.v.by_word else [" " + text]
-        ids = [self.words[w] for w in words] if len(words) > 1 else [self._encode(words[0])]
-        return (b"", b"") if None in ids else (b"".join([a for a, _ in ids]), b"".join([b for _, b in ids]))
+        raw = b" " + text.encode()
+        if _LONG_SPACE.search(text):
+            a = self.v.library.encode(" " + text, add_special_tokens=False).ids
+        else:
+            a = self.ranks.encode_ordinary(" " + text)
+        b = self.v.pieces.encode(text)
+        if b"".join([self.v.a[i] for i in a]) != raw or b"".join([self.v.b[i] for i in b]) != raw:
+            return b"", b""
+        return np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()
 
 
 class Alignment(NamedTuple):
@@ -275,15 +276,20 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: bytes, text: str = "tex
     context, key = docs.sparkSession.sparkContext, uuid.uuid4().hex
     files = context.broadcast((tokenizer, model))
 
-    @F.arrow_udf(IDS)
-    def encoded(texts: pa.Array) -> pa.Array:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _once(key, lambda: Encoder(Vocabularies(*files.value))).encode
-        a, b = zip(*(encode(t.as_py()) for t in texts)) if len(texts) else ((), ())
-        return pa.StructArray.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
+        for batch in _few(batches):
+            found = [encode(t.as_py()) for t in batch.column(0)]
+            a, b = (pa.array([pair[side] for pair in found], pa.binary()) for side in (0, 1))
+            columns = [pa.StructArray.from_arrays([a, b], ["a", "b"]), *batch.columns[1:]]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     ids = unused_name(docs, "ids")
     others = [c for c in docs.columns if c != text]
-    kept = saved(docs.select(*others, encoded(F.col(text)).alias(ids)), "token-ids")
+    names = [ids, *others]
+    schema = StructType([StructField(ids, StructType.fromDDL("a binary, b binary")),
+                         *(docs.schema[c] for c in others)])
+    kept = saved(docs.select(text, *others).mapInArrow(encoded, schema), "token-ids")
 
     vocabularies = Vocabularies(tokenizer, model)
     index = PairIndex(np.unique(vocabularies.linkable()))
