@@ -52,7 +52,7 @@ def channel_freshness(channels: DataFrame, records: DataFrame, pages: DataFrame,
     newest = records.select(F.max("landed_at")).scalar()
     out = (channels.select("channel_id")
            .join(landed, "channel_id", "left").join(listed, "channel_id", "left"))
-    cutoff = newest - F.make_interval(days=F.lit(stale_after_days))
+    cutoff = newest - F.make_interval(hours=F.lit(24 * stale_after_days))
     stale = F.col("last_landed_at").isNull() | (F.col("last_landed_at") < cutoff)
     return out.select("channel_id", "last_landed_at", "last_listed_at",
                       F.coalesce(stale, F.lit(True)).alias("stale"))

@@ -156,7 +156,7 @@ def fastest_growing_videos(responses: DataFrame, days: int = 30, k: int = 20) ->
     fetches (at least two fetches each)."""
     stats = typed_lookups(responses, strict_views=True)
     newest = responses.select(F.max("fetched_at")).scalar()
-    recent = stats.where(F.col("fetched_at") >= newest - F.make_interval(days=F.lit(days)))
+    recent = stats.where(F.col("fetched_at") >= newest - F.make_interval(hours=F.lit(24 * days)))
     gains = recent.groupBy("video_id").agg(
         (F.max("view_count") - F.min("view_count")).alias("gain"),
         F.count("*").alias("fetches")).where(F.col("fetches") >= 2)

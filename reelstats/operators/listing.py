@@ -102,11 +102,16 @@ def join_statistics(items: DataFrame, best: DataFrame, on_missing: str = "drop")
         return items.join(best.select("video_id", *COUNTER_FIELDS), "video_id", "inner")
     if on_missing != "error":
         raise ValueError(f"on_missing must be 'drop' or 'error', not {on_missing!r}")
-    attached = attach_statistics(items, best)
+    return with_statistics(attach_statistics(items, best), on_missing).drop("has_statistics")
+
+
+def with_statistics(attached: DataFrame, on_missing: str = "drop") -> DataFrame:
+    """Rows of :func:`attach_statistics` that have some; others are left out or fail the query."""
+    if on_missing == "drop":
+        return attached.where("has_statistics")
     message = F.concat(F.lit("no statistics for listed video "), F.coalesce("video_id", F.lit("NULL")))
-    checked = attached.where(F.when(F.col("has_statistics"), F.lit(True))
-                             .otherwise(F.raise_error(message).cast("boolean")))
-    return checked.drop("has_statistics")
+    return attached.where(F.when(F.col("has_statistics"), F.lit(True))
+                          .otherwise(F.raise_error(message).cast("boolean")))
 
 
 def raw_video_records(matched: DataFrame, *extra: str) -> DataFrame:

@@ -26,6 +26,16 @@ def upsert_snapshot(previous: DataFrame, processed: DataFrame) -> DataFrame:
     return merged.select(*PROCESSED_FIELDS)
 
 
+def removed_videos(snapshot: DataFrame, responses: DataFrame) -> DataFrame:
+    """Snapshot videos whose newest lookup came back empty: `video_id` and `removed_at`, that
+    lookup's time. Of lookups at one instant, the last landed counts; a video that was never
+    looked up isn't removed."""
+    newest = responses.groupBy(F.col("request_video_id").alias("video_id")).agg(
+        F.max(F.struct("fetched_at", "response_id", (F.size("items") == 0).alias("gone"))).alias("last"))
+    gone = newest.where("last.gone").select("video_id", F.col("last.fetched_at").alias("removed_at"))
+    return gone.join(snapshot.select("video_id"), "video_id", "left_semi")
+
+
 def snapshot_changes(previous: DataFrame, processed: DataFrame) -> DataFrame:
     """'new', 'removed' and 'changed' ids between two snapshots, with both view counts.
 

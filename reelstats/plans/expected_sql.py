@@ -558,3 +558,88 @@ FROM stat_responses GROUP BY 1"""
 DEDUPLICATED_RESPONSES_SQL = """
 SELECT response_id, request_video_id, etag, fetched_at, items FROM stat_responses
 QUALIFY row_number() OVER (PARTITION BY request_video_id, etag ORDER BY response_id) = 1"""
+
+# --- runs of all channels, upkeep and views at given instants -----------------------
+
+RUN_ALL_CHANNELS_SQL = f"""WITH {_ITEMS}, {_STATS},
+own AS (
+  SELECT i.*, b.video_id IS NOT NULL AS found, b.view_count, b.like_count, b.comment_count
+  FROM items_flat i LEFT JOIN best b ON i.video_id = b.video_id
+  WHERE i.kind = 'media#video' AND i.video_id IS NOT NULL AND i.channel_id = i.request_channel_id),
+sound AS (
+  SELECT * REPLACE (coalesce(view_count, '0') AS view_count, coalesce(like_count, '0') AS like_count,
+                    coalesce(comment_count, '0') AS comment_count)
+  FROM own WHERE channel_id NOT IN (SELECT channel_id FROM own WHERE NOT found)),
+typed AS (
+  SELECT channel_id, video_id, title, description, {_ts('publish_time')} AS publish_time,
+         {_int('view_count')} AS view_count, {_int('like_count')} AS like_count,
+         {_int('comment_count')} AS comment_count
+  FROM sound)
+SELECT channel_id, {_PROCESSED_COLUMNS.replace('engagement_rate', f'{_RATE} AS engagement_rate')} FROM typed
+QUALIFY row_number() OVER (PARTITION BY channel_id, video_id ORDER BY {_SURVIVOR}) = 1"""
+
+REMAINING_VIDEOS_SQL = f"""
+WITH newest AS (
+  SELECT request_video_id, len(items) = 0 AS gone FROM stat_responses
+  QUALIFY row_number() OVER (PARTITION BY request_video_id
+                             ORDER BY fetched_at DESC, response_id DESC) = 1)
+SELECT {_PROCESSED_COLUMNS} FROM video_snapshot
+WHERE video_id NOT IN (SELECT request_video_id FROM newest WHERE gone)"""
+
+TOP_VIDEOS_BY_DAY_SQL = f"""WITH {_TYPED.replace('SELECT channel_id', 'SELECT CAST(landed_at AS DATE) AS landed_on')},
+days AS (SELECT DISTINCT landed_on AS day FROM typed),
+survivors AS (
+  SELECT day, typed.* FROM days JOIN typed ON landed_on <= day
+  QUALIFY row_number() OVER (PARTITION BY day, video_id ORDER BY {_SURVIVOR}) = 1)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY like_count DESC NULLS LAST, video_id NULLS LAST)
+                 AS INTEGER) AS rank,
+       {_PROCESSED_COLUMNS.replace('engagement_rate', f'{_RATE} AS engagement_rate')}
+FROM survivors QUALIFY rank <= 10"""
+
+_DAY_MICROS = 86_400_000_000
+
+#: Views at the instants of a table `asked` (its rows are told apart by all columns; `moment` and
+#: `earliest` in microseconds), on a straight line between the nearest lookups.
+_VIEWS_AT = f"""{_TYPED_STATS},
+lookups AS (
+  SELECT video_id, epoch_us(fetched_at) AS t, CAST(view_count AS HUGEINT) AS views FROM ts
+  WHERE regexp_full_match(raw_views, '[0-9]+')
+  QUALIFY row_number() OVER (PARTITION BY video_id, fetched_at ORDER BY response_id DESC) = 1),
+nearest AS (
+  SELECT asked, any_value(asked.moment) AS moment, max(t) FILTER (t <= asked.moment) AS t0, min(t) FILTER (t >= asked.moment) AS t1,
+         arg_max(views, t) FILTER (t <= asked.moment) AS v0, arg_min(views, t) FILTER (t >= asked.moment) AS v1
+  FROM asked JOIN lookups ON lookups.video_id = asked.video_id AND t >= asked.earliest
+  GROUP BY asked),
+known AS (
+  SELECT asked, t0, CAST(CASE WHEN t1 > t0 THEN (2 * (v0 * (t1 - moment) + v1 * (moment - t0)) + t1 - t0) // (2 * (t1 - t0))
+                              WHEN t1 = t0 THEN v0 END AS BIGINT) AS views
+  FROM nearest)"""
+
+LAUNCH_VIEWS_SQL = _PROCESSED + f""",
+asked AS (
+  SELECT video_id, publish_time, n, epoch_us(publish_time) AS earliest, earliest + n * {_DAY_MICROS} AS moment
+  FROM processed, (VALUES (1), (7), (30)) AS t(n) WHERE video_id IS NOT NULL AND publish_time IS NOT NULL),
+{_VIEWS_AT}
+SELECT asked.video_id AS video_id, asked.publish_time AS publish_time,
+       max(views) FILTER (asked.n = 1) AS views_1d, max(views) FILTER (asked.n = 7) AS views_7d,
+       max(views) FILTER (asked.n = 30) AS views_30d
+FROM known GROUP BY ALL HAVING count(t0) FILTER (asked.n = 30) > 0"""
+
+TITLE_EDIT_VIEWS_SQL = f"""
+WITH runs AS (
+  SELECT video_id, {_RUN_DATE} AS changed_on, title AS new_title FROM video_records
+  WHERE video_id IS NOT NULL AND title IS NOT NULL AND changed_on IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY video_id, changed_on ORDER BY landed_at DESC, title DESC) = 1),
+edits AS (
+  SELECT * FROM (SELECT *, lag(new_title) OVER (PARTITION BY video_id ORDER BY changed_on) AS old_title FROM runs)
+  WHERE old_title <> new_title),
+asked AS (
+  SELECT video_id, changed_on, n, 0 AS earliest, epoch_us(changed_on) + n * {_DAY_MICROS} AS moment
+  FROM edits, (VALUES (-7), (0), (7)) AS t(n)),
+{_VIEWS_AT},
+sides AS (
+  SELECT asked.video_id AS video_id, asked.changed_on AS changed_on, max(views) FILTER (asked.n = -7) AS before,
+         max(views) FILTER (asked.n = 0) AS during, max(views) FILTER (asked.n = 7) AS after
+  FROM known GROUP BY ALL)
+SELECT video_id, changed_on, old_title, new_title, during - before AS gained_before, after - during AS gained_after
+FROM edits LEFT JOIN sides USING (video_id, changed_on)"""

@@ -50,9 +50,12 @@ class CollectResult:
 
 
 def collect_channel_records(pages: DataFrame, responses: DataFrame, channel_id: str | Column,
-                            video_kind: str = listing.VIDEO_KIND) -> tuple[DataFrame, Observation]:
+                            video_kind: str = listing.VIDEO_KIND,
+                            on_missing: str = "drop") -> tuple[DataFrame, Observation]:
     """Raw records of one channel's listed videos joined with their statistics.
 
+    With ``on_missing="error"`` a listed video without statistics fails the query.
+
     Returns the records and an ``Observation`` that holds, after the first action,
     ``listed``, ``matched`` and ``unmatched`` item counts.
     """
@@ -64,7 +67,7 @@ def collect_channel_records(pages: DataFrame, responses: DataFrame, channel_id:
     attached = attached.observe(obs, F.count("*").alias("listed"),
                                 F.count_if("has_statistics").alias("matched"),
                                 F.count_if(~F.col("has_statistics")).alias("unmatched"))
-    return listing.raw_video_records(attached.where("has_statistics")), obs
+    return listing.raw_video_records(listing.with_statistics(attached, on_missing)), obs
 
 
 def join_statistics_reported(items: DataFrame, best: DataFrame) -> tuple[DataFrame, Observation]:
@@ -82,9 +85,10 @@ def join_statistics_reported(items: DataFrame, best: DataFrame) -> tuple[DataFra
 
 
 def collect_channel_videos_to(pages: DataFrame, responses: DataFrame, channel_id: str | Column,
-                              raw_path: str, video_kind: str = listing.VIDEO_KIND) -> CollectResult:
+                              raw_path: str, video_kind: str = listing.VIDEO_KIND,
+                              on_missing: str = "drop") -> CollectResult:
     """Collect one channel and replace the raw zone at ``raw_path`` with its records."""
-    records, obs = collect_channel_records(pages, responses, channel_id, video_kind)
+    records, obs = collect_channel_records(pages, responses, channel_id, video_kind, on_missing)
     raw_json.write_raw_json(records, raw_path)
     m = obs.get
     log.info("collected %s records; %s listed videos without statistics", m["matched"],

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.operators import (activity, history, modeling, quality, sampling, snapshot,
+from reelstats.operators import (activity, history, instants, modeling, quality, sampling, snapshot,
                                  text)
 from reelstats.plans.processing import channel_survivors, processed_videos
 from reelstats.session import checkpoint_root, use_utc
@@ -158,3 +158,17 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     videos."""
     previous = read_table(spark, tables_dir, "video_snapshot")
     return snapshot.snapshot_changes(previous, processed_videos(spark, tables_dir))
+
+
+def launch_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each video's views one, seven and thirty days after publication."""
+    use_utc(spark)
+    return instants.launch_views(processed_videos(spark, tables_dir, "publish_time"),
+                                 read_table(spark, tables_dir, "stat_responses"))
+
+
+def title_edit_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title changes between runs, with the views gained in the week before and after each."""
+    use_utc(spark)
+    records = _records(spark, tables_dir, "video_id", "title", "source_file", "landed_at")
+    return instants.title_edit_views(records, read_table(spark, tables_dir, "stat_responses"))

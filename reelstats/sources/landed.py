@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelstats.schemas import RAW_FIELDS, RAW_RECORD
 
@@ -61,6 +62,20 @@ def classify_files(files: DataFrame) -> DataFrame:
     return files.withColumn("reason", reason).withColumn("elements", elements)
 
 
+def parse_objects(texts: DataFrame, schema: StructType, *kept: str) -> DataFrame:
+    """One row per JSON object in the column `content`, which holds lines or whole files.
+
+    Malformed text, such as a line with a second value after the first, fails the query. The
+    columns ``kept`` follow the object's fields.
+    """
+    read = classify_files(texts)
+    objects = F.when(F.col("reason").isNull(), F.col("elements")).otherwise(
+        F.raise_error(F.concat(F.lit("malformed raw records: "), F.col("reason"))))
+    return (read.select(F.explode(objects).alias("object"), *kept)
+            .select(F.from_json("object", schema, {"mode": "FAILFAST"}).alias("record"), *kept)
+            .select("record.*", *kept))
+
+
 @dataclass
 class LandedRead:
     records: DataFrame

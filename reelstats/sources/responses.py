@@ -8,18 +8,25 @@ string; only the fields named in the schema are materialised.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelstats.schemas import LISTING_PAGE, STAT_RESPONSE
+from reelstats.sources.landed import parse_objects
+
+
+def _read_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A malformed line, or one with a second response after the first, fails the read."""
+    return parse_objects(spark.read.text(path).withColumnRenamed("value", "content"), schema)
 
 
 def scan_listing_pages(spark: SparkSession, path: str) -> DataFrame:
     """Every landed listing page (response id, fetch time, tokens, items)."""
-    return spark.read.schema(LISTING_PAGE).option("mode", "FAILFAST").json(path)
+    return _read_lines(spark, path, LISTING_PAGE)
 
 
 def scan_statistics(spark: SparkSession, path: str) -> DataFrame:
     """Every landed statistics lookup; empty item lists stay empty."""
-    return spark.read.schema(STAT_RESPONSE).option("mode", "FAILFAST").json(path)
+    return _read_lines(spark, path, STAT_RESPONSE)
 
 
 def write_responses(df: DataFrame, path: str) -> None:

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from reelstats.sources.landed import parse_objects
+
 
 def version_path(base: str, version: int) -> str:
     return f"{base}/version={version:010d}"
@@ -94,13 +96,16 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "
                 max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
     """A streaming read of new files under ``path`` (a folder or a glob).
 
-    A malformed JSON record stops the stream instead of becoming a row of NULLs.
+    JSON files hold one object per line or, with ``wholetext="true"``, may also be one array
+    each. Malformed JSON stops the stream, as does a second value after a line's first.
     """
-    reader = spark.readStream.schema(schema).format(fmt)
-    if fmt == "json":
-        reader = reader.option("mode", "FAILFAST")
+    reader = spark.readStream.format("text" if fmt == "json" else fmt)
+    if fmt != "json":
+        reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for key, value in options.items():
         reader = reader.option(key, value)
+    if fmt == "json":
+        return parse_objects(reader.load(path).withColumnRenamed("value", "content"), schema)
     return reader.load(path)

@@ -44,22 +44,25 @@ class IncrementalPaths:
         return f"{self.output}/top_videos"
 
 
+def merged_snapshot(previous: DataFrame | None, found: DataFrame) -> DataFrame:
+    """``previous`` with the typed rows ``found`` (one per id) merged in. Only rows whose ids
+    were found are compared; the others pass through."""
+    if previous is None:
+        return cleaning.with_engagement_rate(found)
+    untouched, touched = common.split_by_keys(previous, found, "video_id")
+    changed = dedup.deduplicate_videos(touched.select(*TYPED.fieldNames()).unionByName(found))
+    return untouched.unionByName(cleaning.with_engagement_rate(changed).select(*PROCESSED_FIELDS))
+
+
 def merge_batch(batch: DataFrame, batch_id: int, paths: IncrementalPaths, k: int = 10) -> None:
     """Merge one micro-batch of raw records into snapshot version ``batch_id``."""
     spark = batch.sparkSession
     typed = dedup.deduplicate_videos(
         cleaning.type_raw_records(batch.select(*RAW_FIELDS)).select(*TYPED.fieldNames())).persist()
     last = common.last_commit(spark, paths.snapshots, before=batch_id)
-    if last is not None:
-        # The newest complete snapshot: versions are committed only after being written.
-        previous = common.read_version(spark, paths.snapshots, last, PROCESSED)
-        untouched, touched = common.split_by_keys(previous, typed, "video_id")
-        changed = dedup.deduplicate_videos(
-            touched.select(*TYPED.fieldNames()).unionByName(typed))
-        merged = untouched.unionByName(
-            cleaning.with_engagement_rate(changed).select(*PROCESSED_FIELDS))
-    else:
-        merged = cleaning.with_engagement_rate(typed)
+    # The newest complete snapshot: versions are committed only after being written.
+    previous = None if last is None else common.read_version(spark, paths.snapshots, last, PROCESSED)
+    merged = merged_snapshot(previous, typed)
     common.write_version(merged.select(*PROCESSED_FIELDS), paths.snapshots, batch_id)
     typed.unpersist()
     written = common.read_version(spark, paths.snapshots, batch_id, PROCESSED)
@@ -68,10 +71,14 @@ def merge_batch(batch: DataFrame, batch_id: int, paths: IncrementalPaths, k: int
 
 
 def incremental_refresh(spark: SparkSession, paths: IncrementalPaths, fmt: str = "json",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, multiline: bool = False) -> DataFrame:
     """Process every newly landed file under ``paths.landing`` and return the
-    current snapshot (empty before any file has landed)."""
-    stream = common.file_stream(spark, paths.landing, LANDED_RAW, fmt, max_files_per_trigger)
+    current snapshot (empty before any file has landed).
+
+    JSON files hold one record per line; with ``multiline`` they may also be one indented
+    array each, which a single task then reads."""
+    options = {"wholetext": "true"} if fmt == "json" and multiline else {}
+    stream = common.file_stream(spark, paths.landing, LANDED_RAW, fmt, max_files_per_trigger, **options)
     common.run_available(stream, lambda df, bid: merge_batch(df, bid, paths),
                          paths.checkpoint)
     latest = common.last_commit(spark, paths.snapshots)
