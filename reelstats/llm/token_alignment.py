@@ -31,6 +31,7 @@ from tokenizers import Tokenizer
 from reelstats.llm.frames import saved, unused_name
 from reelstats.llm.textbatch import mix
 from reelstats.llm.token_counts import PIECE
+from reelstats.llm.tokenizing import byte_characters
 
 #: Vectors are cut into chunks of so many counts, and so many chunks are added at a time.
 CHUNK, FAN_IN = 1 << 14, 64
@@ -42,14 +43,6 @@ FOUND = ("struct<n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, n_
          "count_sum: bigint, groups: string>")
 
 
-def byte_characters() -> dict[str, int]:
-    """The characters that stand for bytes in byte-level vocabularies: printable ones for
-    themselves, the rest from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Vocabularies:
     """The bytes of both tokenizers' tokens, by id."""
 

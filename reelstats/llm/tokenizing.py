@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 300_000
@@ -38,6 +41,55 @@ class Remembered(dict):
         return value
 
 
+def byte_characters() -> dict[str, int]:
+    """The characters that stand for bytes in byte-level vocabularies: printable ones for
+    themselves, the rest from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+#: Normalising and cutting as done by vocabularies of lower-case words with marked ends.
+_WORD_SETTINGS = (
+    {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]})
+
+
+class WordRanks:
+    """Ids of lower-cased words from a faster library that knows no word ends: a space takes
+    their place, as none is left within words."""
+
+    END = "</w>"
+
+    def __init__(self, settings: dict):
+        characters, special = byte_characters(), {t["content"] for t in settings["added_tokens"]}
+
+        def raw(token: str) -> bytes:
+            word = token.removesuffix(self.END)
+            return bytes(characters[c] for c in word) + b" " * (word != token)
+
+        ranks = {raw(t): i for t, i in settings["model"]["vocab"].items() if t not in special}
+        self.encode = Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.cut = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+
+    @classmethod
+    def fits(cls, settings: dict) -> bool:
+        """Whether a tokenizer cuts words like this, and numbers its merges in order."""
+        model = settings["model"]
+        if ((settings["normalizer"], settings["pre_tokenizer"]) != _WORD_SETTINGS
+                or model.get("end_of_word_suffix") != cls.END):
+            return False
+        made = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        return made == sorted(made)
+
+    def ids(self, word: str) -> list[int]:
+        return self.encode(" ".join(self.cut(word)) + " ")
+
+
 class TextEncoder:
     """Encodes texts to little-endian ids of ``dtype``, without added special tokens.
 
@@ -47,9 +99,13 @@ class TextEncoder:
 
     def __init__(self, tokenizer: str):
         self.library = Tokenizer.from_str(tokenizer)
+        settings = json.loads(tokenizer)
+        self.ranks = WordRanks(settings) if WordRanks.fits(settings) else None
+        self.lowered = Remembered(self._encode_lowered, CACHED_WORDS)
+        self.plain: set[str] = set()
         self.size = self.library.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
-        self.special = [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
+        self.special = [t["content"] for t in settings["added_tokens"]]
         self.by_word = self._encode("a b\n\nc, d") == b"".join(map(self._encode, "a b c, d".split()))
         self.words = Remembered(self._encode, CACHED_WORDS)
 
@@ -57,11 +113,26 @@ class TextEncoder:
         return np.array(self.library.encode(text, add_special_tokens=False).ids,
                         dtype=self.dtype).tobytes()
 
+    def _encode_lowered(self, word: str) -> bytes:
+        return np.array(self.ranks.ids(word), dtype=self.dtype).tobytes()
+
+    def _is_plain(self, text: str) -> bool:
+        """Whether Python lower-cases and cuts ``text`` as the library does. Each character is
+        tried once; those without a category here may be letters in newer Unicode tables."""
+        new = set(text) - self.plain
+        same = self.library.normalizer.normalize_str
+        self.plain |= {c for c in new if unicodedata.category(c) != "Cn" and c not in "\u03a3\u0130"
+                       and same(c) == (" " if c.isspace() else c.lower())}
+        return new <= self.plain and unicodedata.is_normalized("NFC", text)
+
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``; NULL counts as empty."""
         if not text:
             return b""
-        if not self.by_word or _SEPARATORS.search(text) or any(s in text for s in self.special):
+        whole = _SEPARATORS.search(text) or any(s in text for s in self.special)
+        if self.ranks and not whole and self._is_plain(text):
+            return b"".join(map(self.lowered.__getitem__, text.lower().split()))
+        if not self.by_word or whole:
             return self._encode(text)
         return b"".join(map(self.words.__getitem__, text.split()))
 

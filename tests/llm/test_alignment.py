@@ -12,7 +12,7 @@ from support import data_dir
 from tokenizers import Tokenizer
 
 from reelstats.llm import token_alignment as alignment
-from reelstats.llm.tokenizing import read_text_file
+from reelstats.llm.tokenizing import byte_characters, read_text_file
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +26,7 @@ def plain_alignment(texts, tokenizer, model):
     """One row per text as the operator's columns, from the libraries' ids of whole texts."""
     library, pieces = Tokenizer.from_str(tokenizer), SentencePieceProcessor(model_proto=model)
     library.encode_special_tokens = True
-    characters = alignment.byte_characters()
+    characters = byte_characters()
     aligned, links = [], Counter()
     for text in texts:
         a = library.encode(" " + (text or ""), add_special_tokens=False).ids if text else []
