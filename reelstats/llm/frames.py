@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.session import new_work_dir
@@ -24,3 +25,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = f"{new_work_dir(spark, name)}/data"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows of whole numbers. As an Arrow table, Spark knows their size when it plans a join."""
+    names = [field.split()[0] for field in schema.split(", ")]
+    return spark.createDataFrame(pa.table({n: pa.array([r[i] for r in rows], pa.int64())
+                                           for i, n in enumerate(names)}), schema)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.frames import saved
+from reelstats.llm.frames import saved, small_table, unused_name
 from reelstats.llm.tokenizing import few_rows, text_encoder
 
 #: Short pieces are first joined to bundles of up to this share of a sequence, which
@@ -116,13 +116,6 @@ def across(counts: dict[int, tuple[int, int]]) -> tuple[list[tuple[int, int, int
     return runs, dict(stack)
 
 
-def _small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A few rows of whole numbers. As an Arrow table, Spark knows their size when it plans a join."""
-    names = [field.split()[0] for field in schema.split(", ")]
-    return spark.createDataFrame(pa.table({n: pa.array([r[i] for r in rows], pa.int64())
-                                           for i, n in enumerate(names)}), schema)
-
-
 def place(items: DataFrame, capacity: int) -> DataFrame:
     """Give every item (unique `id` long, `size` int from 1 to ``capacity``) its place:
     `id`, `sequence_id`, `offset`."""
@@ -162,7 +155,7 @@ def place(items: DataFrame, capacity: int) -> DataFrame:
             matched[part] = max(matched.get(part, 0), first + count)
         pairs = swept.where(~unmatched).select("id", "size", "partner", "room")
         if runs:
-            run = _small_table(spark, runs, "part int, first long, n long, gap_part int, top long")
+            run = small_table(spark, runs, "part int, first long, n long, gap_part int, top long")
             crossing = (swept.where(unmatched & (F.col("kind") == _ITEM)).join(run, "part")
                         .where("rank >= first and rank < first + n")
                         .select("id", "size", "gap_part", (F.col("top") - F.col("rank") + F.col("first"))
@@ -173,7 +166,7 @@ def place(items: DataFrame, capacity: int) -> DataFrame:
             pairs = pairs.unionByName(crossing.join(gap, ["gap_part", "gap_rank"]).drop("gap_part", "gap_rank"))
         placed.append(pairs.select("id", F.col("partner").alias("sequence_id"),
                                    (capacity - F.col("room")).cast("int").alias("offset")))
-        bounds = _small_table(spark, [(r[0], kept.get(r[0], 0), matched.get(r[0], 0)) for r in left],
+        bounds = small_table(spark, [(r[0], kept.get(r[0], 0), matched.get(r[0], 0)) for r in left],
                               "part int, gaps_kept long, items_matched long")
         rest = swept.where(unmatched).join(bounds, "part")
         waiting = rest.where((F.col("kind") == _ITEM) & (F.col("rank") >= F.col("items_matched"))
@@ -197,8 +190,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces with an int column `length`, 1 to ``capacity``.
 
     Each sequence is filled without gaps from offset 0 and holds at most ``capacity``.
-    Repeated rows are packed once each. An empty table stays empty.
+    Repeated rows are packed once each. An empty table stays empty. If a new column's name is
+    taken, an underscore is added to it.
     """
+    bundle, bundle_offset, sequence_id, offset = (
+        unused_name(pieces, n) for n in ("bundle", "bundle_offset", "sequence_id", "offset"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     limit = max(1, int(capacity * BUNDLE_SHARE))
 
@@ -210,17 +206,17 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             first += len(set(numbers))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(number), pa.array(offsets, pa.int32())],
-                [*batch.schema.names, "bundle", "bundle_offset"])
+                [*batch.schema.names, bundle, bundle_offset])
 
     # Partition numbers make bundles unique; the saved copy fixes them.
-    pieces = saved(pieces.mapInArrow(bundled, f"{fields}, bundle long, bundle_offset int")
-                   .withColumn("bundle", F.shiftleft(F.spark_partition_id().cast("long"), 36)
-                               + F.col("bundle")), "packing-pieces")
-    items = pieces.groupBy(F.col("bundle").alias("id")).agg(
+    pieces = saved(pieces.mapInArrow(bundled, f"{fields}, `{bundle}` long, `{bundle_offset}` int")
+                   .withColumn(bundle, F.shiftleft(F.spark_partition_id().cast("long"), 36)
+                               + F.col(bundle)), "packing-pieces")
+    items = pieces.groupBy(F.col(bundle).alias("id")).agg(
         F.sum("length").cast("int").alias("size"))
-    return (pieces.join(place(items, capacity).withColumnRenamed("id", "bundle"), "bundle")
-            .withColumn("offset", F.col("offset") + F.col("bundle_offset"))
-            .drop("bundle", "bundle_offset"))
+    names = [c for c in pieces.columns if c not in (bundle, bundle_offset)]
+    return (pieces.join(place(items, capacity).toDF(bundle, sequence_id, offset), bundle)
+            .withColumn(offset, F.col(offset) + F.col(bundle_offset)).select(*names, sequence_id, offset))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,

@@ -14,13 +14,14 @@ ascending order of document id through its ``shard`` numbers: `doc_id`, `shard`,
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm.frames import saved
+from reelstats.llm.frames import saved, small_table
 from reelstats.llm.tokenizing import few_rows, text_encoder
 
 #: Byte lengths of the four values that each control byte describes.
@@ -130,16 +131,15 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
             ids = [by_rank[unpack_ranks(c.as_py(), d.as_py(), n.as_py())].tobytes() for c, d, n in
                    zip(batch.column("control"), batch.column("data"), batch.column("n_tokens"))]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:4], pa.array(ids, pa.binary())],
-                ["doc_id", "shard", "shard_start", "n_tokens", "ids"])
+                [batch.column("doc_id"), batch.column("start"), batch.column("n_tokens"),
+                 pa.array(ids, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
     tokens = spark.read.schema(_TOKENS).parquet(f"{path}/tokens")
     # One row per file of the store: where each shard begins.
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = (tokens.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
-              .select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
-    return (tokens.mapInArrow(unpack, "doc_id long, shard int, shard_start long, n_tokens long, "
-                                      "ids binary")
-            .join(shards, "shard")
-            .select("doc_id", (F.col("before") + F.col("shard_start")).alias("start"),
-                    "n_tokens", "ids"))
+    sizes = sorted(tokens.groupBy("shard").agg(F.sum("n_tokens")).collect())
+    starts = accumulate((n for _, n in sizes), initial=0)
+    shards = small_table(spark, [(shard, start) for (shard, _), start in zip(sizes, starts)],
+                         "shard int, before long")
+    placed = tokens.join(F.broadcast(shards), "shard").select(
+        "doc_id", (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "control", "data")
+    return placed.mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids binary")
