@@ -32,6 +32,8 @@ NEAR_COPY_PERCENT = 80
 FIRST_TEXTS = 2 * LINE_TEXTS
 #: Up to so many texts are looked up by a broadcast of their hashes.
 BROADCAST_TEXTS = 500_000
+#: Texts are measured in slices of about this size, as arrays many times as long.
+JUDGED_BYTES = 1 << 20
 #: A document must keep this share of its words.
 KEPT_WORDS = 0.4
 
@@ -74,11 +76,17 @@ def text_keys(texts: tb.Texts) -> pa.Array:
     return pa.array(np.array(keys, np.uint64).view(np.int64))
 
 
+def repetition(texts: tb.Texts, words: tb.Spans, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of words, and of those in windows that it repeats."""
+    windows, at = tb.windows(hashes, words.row, REPEAT_WINDOW)
+    return tb.per_row(texts, words.row), tb.per_row(texts, words.row[repeated_words(windows, at, words.row)])
+
+
 def measured(texts: tb.Texts) -> list[pa.Array]:
     """The columns of `measure` for some texts."""
     words, lines = tb.words(texts), tb.lines(texts)
     hashes = tb.span_hashes(texts.data, words.start, words.end)
-    windows, at = tb.windows(hashes, words.row, REPEAT_WINDOW)
+    n_words, n_repeat_words = repetition(texts, words, hashes)
     characters = tb.characters(texts.data)
     symbols = np.concatenate(([0], np.cumsum(_SYMBOL[texts.data])))
     first = np.searchsorted(words.start, lines.start)
@@ -92,11 +100,11 @@ def measured(texts: tb.Texts) -> list[pa.Array]:
     entries = pa.StructArray.from_arrays(
         [pa.array(line.view(np.int64)), pa.array((last - first)[filled].astype(np.int32))], fields=list(_LINE))
     starts = np.searchsorted(row, np.arange(texts.rows + 1)).astype(np.int32)
-    return [pa.array(tb.per_row(texts, words.row)),
+    return [pa.array(n_words),
             pa.array(tb.per_row(texts, words.row, characters[words.end] - characters[words.start])),
             pa.array(symbols[texts.offsets[1:]] - symbols[texts.offsets[:-1]]),
             pa.array(tb.per_row(texts, lines.row[repeated_lines(exact, last > first)])),
-            pa.array(tb.per_row(texts, words.row[repeated_words(windows, at, words.row)])),
+            pa.array(n_repeat_words),
             text_keys(texts),
             pa.ListArray.from_arrays(pa.array(starts), entries)]
 
@@ -107,7 +115,7 @@ def measure(docs: DataFrame, doc_id: str, text: str, host: str) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in tb.slices(batch.column(2)):
+            for texts in tb.slices(batch.column(2), JUDGED_BYTES):
                 ids = [batch.column(k).slice(at, texts.rows) for k in (0, 1)]
                 yield pa.RecordBatch.from_arrays(
                     [*ids, *measured(texts)],
@@ -222,24 +230,28 @@ def words_in_frequent_lines(scan: DataFrame, docs: DataFrame, text: str) -> Data
 def keep_good_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         host: str = "source") -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns."""
-    key = unused_name(docs, "judged")
+    key, from_host, from_text = (unused_name(docs, n) for n in ("judged", "from_host", "from_text"))
     scan = saved(measure(docs, doc_id, text, host), "line-quality")
-    depleted = (scan.where(~_failed()).select("host", "text_key", "n_words").distinct()
-                .join(words_in_frequent_lines(scan, docs, text), ["host", "text_key"]).where(_depleted())
-                .select(F.col("host").alias("from_host"), F.col("text_key").alias("from_text")))
-
-    @F.arrow_udf("struct<n_words: long, n_repeat_words: long, text_key: long>")
-    def judge(texts: pa.Array) -> pa.Array:
-        parts = [pa.StructArray.from_arrays([columns[0], columns[4], columns[5]],
-                                            ["n_words", "n_repeat_words", "text_key"])
-                 for columns in map(measured, tb.slices(texts))]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(
-            [(n, pa.int64()) for n in ("n_words", "n_repeat_words", "text_key")]))
-
-    judged = docs.withColumn(key, judge(F.col(text)))
-    words = F.col(f"{key}.n_words")
-    return (judged.where((words >= MIN_WORDS)
-                         & (100 * F.col(f"{key}.n_repeat_words") <= MAX_REPEATED_PERCENT * words))
-            .join(depleted, (F.coalesce(F.col(host).cast("string"), F.lit("")) == F.col("from_host"))
-                  & (F.col(f"{key}.text_key") == F.col("from_text")), "left_anti")
+    depleted = saved(
+        scan.where(~_failed()).select("host", "text_key", "n_words").distinct()
+        .join(words_in_frequent_lines(scan, docs, text), ["host", "text_key"]).where(_depleted())
+        .select(F.col("host").alias(from_host), F.col("text_key").alias(from_text)), "depleted-texts")
+    # Without a broadcast the join sends whole documents around.
+    if depleted.count() <= BROADCAST_TEXTS:
+        depleted = F.broadcast(depleted)
+
+    @F.arrow_udf("struct<good: boolean, text_key: long>")
+    def judge(column: pa.Array) -> pa.Array:
+        good, keys = [np.zeros(0, bool)], [pa.array([], pa.int64())]
+        for texts in tb.slices(column, JUDGED_BYTES):
+            words = tb.words(texts)
+            n, repeated = repetition(texts, words, tb.span_hashes(texts.data, words.start, words.end))
+            good.append((n >= MIN_WORDS) & (100 * repeated <= MAX_REPEATED_PERCENT * n))
+            keys.append(text_keys(texts))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(good)), pa.concat_arrays(keys)],
+                                          ["good", "text_key"])
+
+    judged = docs.withColumn(key, judge(F.col(text))).where(F.col(f"{key}.good"))
+    return (judged.join(depleted, (F.coalesce(F.col(host).cast("string"), F.lit("")) == F.col(from_host))
+                        & (F.col(f"{key}.text_key") == F.col(from_text)), "left_anti")
             .select(*docs.columns))
