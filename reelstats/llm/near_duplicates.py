@@ -189,12 +189,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     Rows without words, or with a NULL text, all stay.
     """
-    node = unused_name(docs, "node")
+    node, first_id, first_node = (unused_name(docs, n) for n in ("node", "first_id", "first_node"))
     grouped = saved(_grouped(docs, shingle_words, percent, doc_id, text).where("node is not null"), "groups")
     # One text of each group, and the id that it has there.
     first = grouped.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first")).select(
-        F.col("first.doc_id").alias("first_id"), F.col("first.node").alias("first_node"))
+        F.col("first.doc_id").alias(first_id), F.col("first.node").alias(first_node))
 
     @F.arrow_udf("binary")
     def digest(texts: pa.Array) -> pa.Array:
@@ -203,8 +203,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     marked = docs.withColumn(node, digest(F.col(text)))
     kept = marked.where(F.col(node).isNotNull()).join(
-        first, F.col(node).eqNullSafe(F.col("first_node"))
-        & F.col(doc_id).cast("long").eqNullSafe(F.col("first_id")), "left_semi")
+        first, F.col(node).eqNullSafe(F.col(first_node))
+        & F.col(doc_id).cast("long").eqNullSafe(F.col(first_id)), "left_semi")
     if not grouped.groupBy("doc_id", "node").count().where("count > 1").isEmpty():
         kept = kept.dropDuplicates([doc_id, node])
     return kept.unionByName(marked.where(F.col(node).isNull())).select(*docs.columns)

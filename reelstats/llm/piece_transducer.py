@@ -46,6 +46,7 @@ class PieceTransducer:
         self.prefix = SPACE if rules.add_dummy_prefix else ""
         self.pieces = [p.piece for p in spec.pieces]
         self.ids = {p.piece: i for i, p in enumerate(spec.pieces) if p.type == NORMAL}
+        self.longest = max(map(len, self.ids), default=1)
         self.scores = [p.score for p in spec.pieces]
         self.byte_ids = {int(p.piece[3:5], 16): i for i, p in enumerate(spec.pieces) if p.type == BYTE}
         self.unknown = next(i for i, p in enumerate(spec.pieces) if p.type == UNKNOWN)
@@ -100,7 +101,7 @@ class PieceTransducer:
         last, begin = [-1] * (size + 1), [0] * (size + 1)
         for start in range(size):
             before, so_far, state, end = last[start], weight[start], self.arcs, start
-            for character in text[start:]:
+            for character in text[start:start + self.longest]:
                 state = state.get(character)
                 if state is None:
                     break
@@ -114,9 +115,9 @@ class PieceTransducer:
         ids: list[int] = []
         end = size
         while end:
-            ids[:0] = [last[end]] if last[end] >= 0 else self._fallback(text[begin[end]])
+            ids += [last[end]] if last[end] >= 0 else reversed(self._fallback(text[begin[end]]))
             end = begin[end]
-        return tuple(ids)
+        return tuple(reversed(ids))
 
     def encode(self, text: str | None) -> list[int]:
         """The ids of ``text``, without begin and end marks; NULL and empty texts have none."""

@@ -26,6 +26,8 @@ from reelstats.llm.frames import saved, unused_name
 #: The model is fitted on this many labelled rows at most, chosen by a hash of their ids.
 TRAINING_ROWS = 20_000
 #: Of these, the share kept from the trees to calibrate their output.
+#: Calibration needs so many rows of each label.
+CALIBRATION_ROWS = 5
 CALIBRATION_SHARE = 0.3
 TREES, DEPTH = 20, 3
 STEM_BYTES = (5, 6, 7)
@@ -108,7 +110,8 @@ def features(texts: tb.Texts, stems: np.ndarray) -> np.ndarray:
 
 
 class ToxicityModel(NamedTuple):
-    """A fitted model. Without both labels to learn from, every score is ``constant``."""
+    """A fitted model. Without both labels to learn from, every score is ``constant``; with too
+    few rows of a label to calibrate on, scores are the trees' own probabilities."""
 
     stems: np.ndarray
     trees: GBTClassificationModel | None
@@ -123,8 +126,7 @@ class ToxicityModel(NamedTuple):
         name = unused_name(docs, name)
         if self.trees is None:
             return docs.withColumn(name, F.lit(self.constant))
-        return _calibrated(self.trees, self.calibration, _with_features(docs, text, self.stems, name),
-                           name)
+        return _scored(self.trees, self.calibration, _with_features(docs, text, self.stems, name), name)
 
 
 def _with_features(docs: DataFrame, text: str, stems: np.ndarray, name: str) -> DataFrame:
@@ -136,12 +138,14 @@ def _with_features(docs: DataFrame, text: str, stems: np.ndarray, name: str) ->
     return docs.withColumn(name, array_to_vector(measure(F.col(text))))
 
 
-def _calibrated(trees: GBTClassificationModel, calibration: IsotonicRegressionModel,
-                docs: DataFrame, name: str) -> DataFrame:
+def _scored(trees: GBTClassificationModel, calibration: IsotonicRegressionModel | None,
+            docs: DataFrame, name: str) -> DataFrame:
     raw = unused_name(docs, "probability")
     scored = (trees.setFeaturesCol(name).setProbabilityCol(raw).setRawPredictionCol("")
               .setPredictionCol("").transform(docs)
               .withColumn(name, vector_to_array(raw)[1]).drop(raw))
+    if calibration is None:
+        return scored
     return (calibration.setFeaturesCol(name).setPredictionCol(raw).transform(scored)
             .withColumn(name, F.col(raw)).drop(raw))
 
@@ -181,7 +185,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     """Fit a model on the texts that ``labels`` (`doc_id`, `toxic` 0 or 1) marks.
 
     At most `TRAINING_ROWS` labelled documents are used. Repeated labels count once, as
-    toxic if any says so; NULL labels are ignored.
+    toxic if any says so; NULL labels are ignored. Labels of one kind only, or none, give
+    every text the same score. Empty tables are fine.
     """
     chosen = (labels.where("doc_id is not null and toxic is not null")
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -198,8 +203,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
         "features", F.col("toxic").cast("double").alias("toxic"),
         (F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(100)) < 100 * CALIBRATION_SHARE)
         .alias("held")), "toxicity-features")
-    trees = GBTClassifier(labelCol="toxic", maxIter=TREES, maxDepth=DEPTH, seed=7).fit(
-        measured.where("not held"))
+    learner = GBTClassifier(labelCol="toxic", maxIter=TREES, maxDepth=DEPTH, seed=7)
+    held = {r.toxic: r["count"] for r in measured.where("held").groupBy("toxic").count().collect()}
+    if min(held.get(0.0, 0), held.get(1.0, 0)) < CALIBRATION_ROWS:
+        return ToxicityModel(stems, learner.fit(measured), None, toxic / (toxic + clean))
+    trees = learner.fit(measured.where("not held"))
     raw = trees.transform(measured.where("held")).select(
         "toxic", vector_to_array("probability")[1].alias("raw"))
     calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic").fit(raw)
