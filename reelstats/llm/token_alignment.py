@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 from tokenizers import Tokenizer
@@ -39,8 +39,8 @@ SPACE = "▁"
 #: On runs of white space as long as this, the faster library can run out of stack.
 _LONG_SPACE = re.compile(r"\s{5000}")
 
-FOUND = ("struct<n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, n_best: bigint, "
-         "count_sum: bigint, groups: string>")
+FOUND = {"groups": StringType()} | dict.fromkeys(
+    ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"], LongType())
 
 
 class Vocabularies:
@@ -235,6 +235,8 @@ def link_counts(ids: DataFrame, column: str, aligner) -> np.ndarray:
     size = len(aligner.value.index.keys)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The first pass is over, and its tokenizers take much memory.
+        _workers.clear()
         total, found = np.zeros(size, "<i8"), aligner.value
         for batch in _few(batches):
             linked = found.align(*batch.columns).linked
@@ -293,19 +295,20 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: bytes, text: str = "tex
     np.maximum.at(highest, of_b, counts)
     shared = context.broadcast((counts, counts == highest[of_b]))
 
-    @F.arrow_udf(FOUND)
-    def looked_up(a: pa.Array, b: pa.Array) -> pa.Array:
-        parts = [_looked_up(aligner.value, *shared.value, a.slice(i, 200), b.slice(i, 200))
-                 for i in range(0, max(len(a), 1), 200)]
-        return pa.concat_arrays(parts)
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _few(batches):
+            found = _looked_up(aligner.value, *shared.value, *batch.columns[:2])
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], *found], result.fieldNames())
 
-    found = unused_name(kept, "found")
-    result = kept.withColumn(found, looked_up(F.col(ids).a, F.col(ids).b))
-    names = ["groups", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    return result.select(*others, *[F.col(found)[n].alias(unused_name(kept.select(*others), n)) for n in names])
+    kept = kept.select(F.col(ids).a.alias("a"), F.col(ids).b.alias("b"), *others)
+    result = StructType(docs.select(*others).schema.fields + [
+        StructField(unused_name(docs.select(*others), name), kind) for name, kind in FOUND.items()])
+    return kept.mapInArrow(looked_up, result)
 
 
-def _looked_up(aligner: Aligner, counts: np.ndarray, best: np.ndarray, a: pa.Array, b: pa.Array) -> pa.Array:
+def _looked_up(aligner: Aligner, counts: np.ndarray, best: np.ndarray, a: pa.Array,
+               b: pa.Array) -> list[pa.Array]:
+    """The columns of `FOUND` for some documents."""
     rows, x = len(a), aligner.align(a, b)
     numbers = aligner.index.find(x.linked)
     links = np.bincount(x.row, minlength=rows)
@@ -313,6 +316,4 @@ def _looked_up(aligner: Aligner, counts: np.ndarray, best: np.ndarray, a: pa.Arr
     np.add.at(sums, x.row, counts[numbers])
     sizes = [np.array([len(i) // 4 for i in column.to_pylist()], np.int64) for column in (a, b)]
     values = [*sizes, links, links, np.bincount(x.row[best[numbers]], minlength=rows), sums]
-    return pa.StructArray.from_arrays(
-        [pa.array(v.astype(np.int64)) for v in values] + [pa.array(aligner.texts(x, rows), pa.string())],
-        ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+    return [pa.array(aligner.texts(x, rows), pa.string()), *(pa.array(v.astype(np.int64)) for v in values)]

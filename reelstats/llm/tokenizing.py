@@ -18,7 +18,7 @@ import regex
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 #: str.split() cuts at these, the tokenizer doesn't count them as white space.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
