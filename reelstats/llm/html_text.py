@@ -36,6 +36,8 @@ ARTICLE = {"article", "main"}
 #: Blocks of running text: inside an article they are content however often they recur.
 RUNNING_TEXT = set("""article blockquote body dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 html li
     main ol p pre summary table tbody td tfoot th thead tr ul""".split())
+#: Blocks that are only removed together with what is around them: headings such as "Conclusion" recur.
+SINGLE = set("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary td th".split())
 #: What an opening tag closes, if still open in the same container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -43,37 +45,45 @@ CONTAINERS = set("article aside body button div footer header html main nav sect
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S | re.I)
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+)>|<[!?/][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+#: Classes, ids and roles of site furniture, alone or with a word that says where it stands.
 _FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
-    r"consent|disqus|footer|hidden|masthead|menu|nav\w*|newsletter|notices?|pagination|popup|promo\w*|"
-    r"related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+    r"(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|post|article)[_-])?"
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|"
+    r"footer|header|hidden|masthead|menu|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|promotion|"
+    r"related|replies|respond|share|sharing|sidebar|social|sponsored|sponsors?|subscribe|widget)"
+    r"(?:[_-](?:ads?|area|banner|bar|block|box|buttons?|container|content|footer|form|inner|left|links?|list|menu|"
+    r"notice|posts|right|section|slot|top|unit|widget|wrapper|\d+))*", re.I)
 
 
 class Block(NamedTuple):
-    """A block's text, the hashes of removable subtrees around it, and whether an article
-    holds it."""
+    """A block's text, the hashes of removable subtrees around it, and the number of the article
+    that holds it: 0 without one, below 0 in the page's `main` element."""
 
     text: str
     within: list[int]
-    article: bool
+    article: int
 
 
 class _Element:
-    __slots__ = ("tag", "first", "skipped", "article", "names", "hash")
+    """``hidden`` elements never have text, ``skipped`` ones only within the article."""
 
-    def __init__(self, tag: str, first: int, skipped: bool, article: bool, names: str):
-        self.tag, self.first, self.skipped, self.article, self.names = tag, first, skipped, article, names
+    __slots__ = ("tag", "first", "skipped", "hidden", "article", "names")
+
+    def __init__(self, tag: str, first: int, skipped: bool, hidden: bool, article: int, names: str):
+        self.tag, self.first, self.skipped, self.hidden = tag, first, skipped, hidden
+        self.article, self.names = article, names
 
 
 def page_blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order. Unclosed elements end where HTML lets them end."""
     texts: list[str] = []
-    inside: list[bool] = []
+    inside: list[int] = []
     around: list[list[int]] = []
     parts: list[str] = []
-    stack: list[_Element] = [_Element("", 0, False, False, "")]
+    stack: list[_Element] = [_Element("", 0, False, False, 0, "")]
+    articles = 0
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -89,7 +99,7 @@ def page_blocks(page: str | None) -> list[Block]:
             element = stack[-1]
             if element.tag not in INLINE:
                 flush()
-                if not element.skipped and not (element.article and element.tag in RUNNING_TEXT) \
+                if not element.skipped and element.tag not in (RUNNING_TEXT if element.article else SINGLE) \
                         and element.tag not in ("html", "body") and element.first < len(texts):
                     key = "\0".join([element.tag, element.names, *texts[element.first:]])
                     number = xxhash.xxh3_64_intdigest(key.encode("utf-8", "replace")) - (1 << 63)
@@ -128,11 +138,17 @@ def page_blocks(page: str | None) -> list[Block]:
             continue
         above = stack[-1]
         names = " ".join(a or b or c for _, a, b, c in _NAMES.findall(token[4])) if token[4] else ""
-        article = above.article or tag in ARTICLE
-        skipped = (above.skipped or tag in HIDDEN or tag in FURNITURE and (tag == "aside" or not article)
-                   or tag not in ARTICLE and tag not in ("html", "body")
-                   and bool(names and _FURNITURE_NAME.search(names)))
-        stack.append(_Element(tag, len(texts), skipped, article, names))
+        article, skipped = above.article, above.skipped
+        hidden = above.hidden or tag in HIDDEN or tag in FURNITURE and (tag == "aside" or not article)
+        if tag in ARTICLE:
+            # Whatever the boxes around the first article are called, it's no furniture.
+            skipped = skipped and articles > 0
+            if not article:
+                articles += 1
+                article = -articles if tag == "main" else articles
+        elif tag not in ("html", "body"):
+            skipped = skipped or any(map(_FURNITURE_NAME.fullmatch, names.split()))
+        stack.append(_Element(tag, len(texts), skipped or hidden, hidden, article, names))
     if not stack[-1].skipped:
         parts.append(page[at:])
     close(1)
@@ -140,6 +156,19 @@ def page_blocks(page: str | None) -> list[Block]:
     return [Block(*b) for b in zip(texts, around, inside)]
 
 
+def article_blocks(page: str | None) -> list[Block]:
+    """The blocks of a page's `main` element, else of its longest article, else all."""
+    blocks = page_blocks(page)
+    sizes: dict[int, int] = {}
+    for block in blocks:
+        if block.article:
+            sizes[block.article] = sizes.get(block.article, 0) + len(block.text)
+    if not sizes:
+        return blocks
+    chosen = max(sizes, key=lambda article: (article < 0, sizes[article]))
+    return [b for b in blocks if b.article == chosen]
+
+
 _BLOCKS = "blocks array<struct<text: string, within: array<long>>>, content long"
 
 
@@ -151,9 +180,7 @@ def _with_blocks(pages: DataFrame, page_id: str, url: str, page: str) -> DataFra
         for batch in batches:
             blocks, content = [], []
             for value in batch.column(3):
-                found = page_blocks(value.as_py())
-                if any(b.article for b in found):
-                    found = [b for b in found if b.article]
+                found = article_blocks(value.as_py())
                 blocks.append([{"text": b.text, "within": b.within} for b in found])
                 whole = "\0".join(b.text for b in found)
                 content.append(xxhash.xxh3_64_intdigest(whole.encode("utf-8", "replace")) - (1 << 63))

@@ -25,6 +25,34 @@ def test_broken_pages_do_not_fail(page):
     assert all(b.text for b in html_text.page_blocks(page))
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='layout with-sidebar'><article><p>One</p></article><div class=sidebar>Links</div></div>", "One"),
+    ("<body class=no-sidebar><div class=sidebar-layout><main><p>One</p></main></div>", "One"),
+    ("<div id=sidebar><article><p>One</p></article></div>", "One"),
+    ("<article><div class=text-widget>One</div><div class=share-price>Two</div>"
+     "<div id=comments-on-the-law>Three</div></article>", "One\nTwo\nThree"),
+    ("<article><p title=it's>One</p><p>Two</p><p title='x'>Three</p></article>", "One\nTwo\nThree"),
+    ("<article><p>One <a href=\"x\"\">two</a></p></article>", "One two"),
+    ("<main><p>One</p></main><article><p>A teaser that is longer</p></article>", "One"),
+    ("<article><p>The story itself</p></article><article><p>Teaser</p></article>", "The story itself"),
+    ("<article><p>One</p></article><div id=comments><article class=comment><p>I don't agree at all</p></article></div>",
+     "One"),
+    ("<article><p>One</p><div class='ad'>Buy</div><section class=\"post-comments\"><p>Nice</p></section></article>",
+     "One"),
+])
+def test_article_of_common_layouts(page, text):
+    # Made-up pages.
+    assert "\n".join(b.text for b in html_text.article_blocks(page)) == text
+
+
+def test_recurring_headings_stay(spark):
+    rows = [(i, "http://a.org/", f"<body><div><h2>Intro</h2><p>Story {i}</p><h2>Conclusion</h2><p>End {i}</p></div>")
+            for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == {
+        i: f"Intro\nStory {i}\nConclusion\nEnd {i}" for i in range(12)}
+
+
 def test_templates_are_removed_per_host(spark):
     def page(i: int, box: str) -> str:
         return f"<body><div class=q7>{box}</div><div><p>Story {i} of this page</p><p>Same words</p></div></body>"
@@ -34,9 +62,9 @@ def test_templates_are_removed_per_host(spark):
     rows += [(30 + i, f"http://c.org/{i}", page(99, "Buy")) for i in range(12)]  # copies of one page
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
-    assert found[3].startswith("Story 3 of this page") and "Buy" not in found[3]
-    assert found[20].startswith("Buy now\nStory 20")
-    assert found[21] == found[22] == "" and found[35].startswith("Buy\nStory 99")
+    assert found[3] == "Story 3 of this page\nSame words"
+    assert found[20] == "Buy now\nStory 20 of this page\nSame words"
+    assert found[21] == found[22] == "" and found[35] == "Buy\nStory 99 of this page\nSame words"
     assert len(found) == len(rows) and html_text.extract_text(pages.limit(0)).count() == 0
 
 
