@@ -16,6 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.schemas import RAW_FIELDS
+
+# A repeated upload of a file: its number stands before the extension.
+RETRY_SUFFIX = r"-retry[0-9]+(\.json)\z"
+
 # Survivor order of a video: most views, likes, comments, then latest publish time,
 # then title and description (descending, NULLs last).
 VIDEO_SURVIVOR_ORDER = ["view_count", "like_count", "comment_count",
@@ -52,3 +57,10 @@ def deduplicate_videos(df: DataFrame, keys: Sequence[str] = ("video_id",)) -> Da
     if order != VIDEO_SURVIVOR_ORDER[:len(order)]:
         raise ValueError(f"only the last fields of {VIDEO_SURVIVOR_ORDER} can be left out")
     return keep_first(df, list(keys), order).select(*df.columns)
+
+
+def distinct_uploads(records: DataFrame) -> DataFrame:
+    """Landed raw records once each. A file and its retried uploads count as one file, whose name is
+    kept, as is the earliest landing time; the same record in files of other runs stays."""
+    original = records.withColumn("source_file", F.regexp_replace("source_file", RETRY_SUFFIX, "$1"))
+    return original.groupBy(*RAW_FIELDS, "channel_id", "source_file").agg(F.min("landed_at").alias("landed_at"))

@@ -28,13 +28,15 @@ def view_lookups(responses: DataFrame) -> DataFrame:
 
 def with_surrounding_lookups(instants: DataFrame, lookups: DataFrame) -> DataFrame:
     """Add to each row of ``instants`` (`video_id`, `at` and others) the nearest lookup at or
-    before `at` and the nearest at or after it, as structs of `fetched_at` and `views`.
+    before `at` and the nearest at or after it, as structs of `fetched_at` and the other columns of
+    ``lookups``, which has one row per video and time.
 
     Either is NULL where there is none. Repeated rows are kept.
     """
     payload = F.struct(*[F.col(c) for c in instants.columns if c not in ("video_id", "at")], F.lit(1).alias("_"))
     asked = instants.select("video_id", F.col("at").alias("_t"), payload.alias("_asked"))
-    known = lookups.select("video_id", F.col("fetched_at").alias("_t"), F.struct("fetched_at", "views").alias("_known"))
+    figures = [c for c in lookups.columns if c not in ("video_id", "fetched_at")]
+    known = lookups.select("video_id", F.col("fetched_at").alias("_t"), F.struct("fetched_at", *figures).alias("_known"))
     line = asked.unionByName(known, allowMissingColumns=True).withColumn("_day", ty.utc_day("_t"))
 
     # Of equal times the lookup comes first in both directions, so it counts for both sides.

@@ -586,11 +586,13 @@ WITH newest AS (
 SELECT {_PROCESSED_COLUMNS} FROM video_snapshot
 WHERE video_id NOT IN (SELECT request_video_id FROM newest WHERE gone)"""
 
-TOP_VIDEOS_BY_DAY_SQL = f"""WITH {_TYPED.replace('SELECT channel_id', 'SELECT CAST(landed_at AS DATE) AS landed_on')},
+_SURVIVORS_BY_DAY = f"""WITH {_TYPED.replace('SELECT channel_id', 'SELECT CAST(landed_at AS DATE) AS landed_on')},
 days AS (SELECT DISTINCT landed_on AS day FROM typed),
 survivors AS (
   SELECT day, typed.* FROM days JOIN typed ON landed_on <= day
-  QUALIFY row_number() OVER (PARTITION BY day, video_id ORDER BY {_SURVIVOR}) = 1)
+  QUALIFY row_number() OVER (PARTITION BY day, video_id ORDER BY {_SURVIVOR}) = 1)"""
+
+TOP_VIDEOS_BY_DAY_SQL = _SURVIVORS_BY_DAY + f"""
 SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY like_count DESC NULLS LAST, video_id NULLS LAST)
                  AS INTEGER) AS rank,
        {_PROCESSED_COLUMNS.replace('engagement_rate', f'{_RATE} AS engagement_rate')}
@@ -643,3 +645,64 @@ sides AS (
   FROM known GROUP BY ALL)
 SELECT video_id, changed_on, old_title, new_title, during - before AS gained_before, after - during AS gained_after
 FROM edits LEFT JOIN sides USING (video_id, changed_on)"""
+
+TOTALS_BY_DAY_SQL = _SURVIVORS_BY_DAY + """
+SELECT day, count(*) AS record_count, CAST(sum(view_count) AS BIGINT) AS total_views,
+       CAST(sum(like_count) AS BIGINT) AS total_likes, CAST(sum(comment_count) AS BIGINT) AS total_comments
+FROM survivors GROUP BY day"""
+
+#: Every day's serving table beside the one of the day before.
+SERVING_CHANGES_SQL = _SURVIVORS_BY_DAY + f""",
+numbered AS (SELECT day, row_number() OVER (ORDER BY day) AS n FROM days),
+served AS (
+  SELECT n, video_id, {{'title': title, 'description': description, 'publish_time': publish_time, 'view_count': view_count,
+                       'like_count': like_count, 'comment_count': comment_count, 'engagement_rate': {_RATE}}} AS kept
+  FROM survivors JOIN numbered USING (day)
+  WHERE length(video_id) <= 255 AND title IS NOT NULL AND publish_time IS NOT NULL),
+pairs AS (
+  SELECT coalesce(a.n, b.n + 1) AS n, coalesce(a.video_id, b.video_id) AS video_id, a.kept AS new, b.kept AS old
+  FROM served a FULL JOIN served b ON a.n = b.n + 1 AND a.video_id = b.video_id)
+SELECT day, video_id, CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change,
+       new.title AS title, new.description AS description, new.publish_time AS publish_time, new.view_count AS view_count,
+       new.like_count AS like_count, new.comment_count AS comment_count, new.engagement_rate AS engagement_rate
+FROM pairs JOIN numbered USING (n) WHERE new IS DISTINCT FROM old"""
+
+DISTINCT_UPLOADS_SQL = r"""
+SELECT video_id, title, description, publish_time, view_count, like_count, comment_count, channel_id,
+       regexp_replace(source_file, '-retry[0-9]+\.json$', '.json') AS source_file, min(landed_at) AS landed_at
+FROM video_records GROUP BY ALL"""
+
+#: Every stretch of time between two lookups, cut at the turns of months.
+CATALOGUE_VIEWS_MONTHLY_SQL = _SURVIVORS + f""",
+{_TYPED_STATS},
+lookups AS (
+  SELECT video_id, fetched_at, view_count FROM ts WHERE regexp_full_match(raw_views, '[0-9]+')
+  QUALIFY row_number() OVER (PARTITION BY video_id, fetched_at ORDER BY response_id DESC) = 1),
+stretches AS (
+  SELECT video_id, fetched_at AS t0, lead(fetched_at) OVER w AS t1, lead(view_count) OVER w - view_count AS gained
+  FROM lookups WINDOW w AS (PARTITION BY video_id ORDER BY fetched_at)),
+months AS (
+  SELECT *, unnest(generate_series(date_trunc('month', t0), t1 - INTERVAL 1 MICROSECOND, INTERVAL 1 MONTH)) AS m
+  FROM stretches WHERE t1 IS NOT NULL),
+parts AS (
+  SELECT video_id, CAST(m AS DATE) AS month,
+         CAST(gained AS DOUBLE) * (epoch_us(least(t1, m + INTERVAL 1 MONTH)) - epoch_us(greatest(t0, m))) / (epoch_us(t1) - epoch_us(t0)) AS part
+  FROM months)
+SELECT channel_id, CAST(date_trunc('month', publish_time) AS DATE) AS publish_month, month, sum(part) AS views_gained
+FROM survivors JOIN parts USING (video_id) WHERE publish_time IS NOT NULL GROUP BY ALL"""
+
+FIRST_LOOKUPS_SQL = f"""WITH {_ITEMS},
+listed AS (
+  SELECT row_number() OVER () AS n, i.*, p.fetched_at AS listed_at
+  FROM items_flat i JOIN search_pages p USING (response_id)
+  WHERE kind = 'media#video' AND video_id IS NOT NULL AND channel_id = i.request_channel_id),
+answered AS (
+  SELECT l.*, s.fetched_at AS looked_up_at, s.response_id AS lookup, s.items[1].statistics AS counters
+  FROM listed l LEFT JOIN stat_responses s
+    ON s.items[1].id = video_id AND s.fetched_at BETWEEN listed_at AND listed_at + INTERVAL 168 HOUR
+  QUALIFY row_number() OVER (PARTITION BY n ORDER BY s.fetched_at, s.response_id) = 1)
+SELECT channel_id, listed_at, looked_up_at, video_id, title, description, publish_time,
+       CASE WHEN lookup IS NOT NULL THEN coalesce(counters.viewCount, '0') END AS view_count,
+       CASE WHEN lookup IS NOT NULL THEN coalesce(counters.likeCount, '0') END AS like_count,
+       CASE WHEN lookup IS NOT NULL THEN coalesce(counters.commentCount, '0') END AS comment_count
+FROM answered"""

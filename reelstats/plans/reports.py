@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.operators import (activity, history, instants, modeling, quality, sampling, snapshot,
-                                 text)
+from reelstats.operators import (activity, catalogue, history, instants, modeling, quality, sampling,
+                                 snapshot, text)
 from reelstats.plans.processing import channel_survivors, processed_videos
 from reelstats.session import checkpoint_root, use_utc
 from reelstats.sources.tables import read_table
@@ -172,3 +172,10 @@ def title_edit_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     records = _records(spark, tables_dir, "video_id", "title", "source_file", "landed_at")
     return instants.title_edit_views(records, read_table(spark, tables_dir, "stat_responses"))
+
+
+def catalogue_views_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel, month of publication and month, the views gained by videos of that age."""
+    use_utc(spark)
+    return catalogue.catalogue_views_monthly(channel_survivors(spark, tables_dir, "publish_time"),
+                                             _responses(spark, tables_dir))

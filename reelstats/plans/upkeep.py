@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.operators import cleaning, ranking, ranking_history, snapshot
+from reelstats.operators import cleaning, dedup, ranking, ranking_history, snapshot
 from reelstats.plans.listing import stat_responses
-from reelstats.schemas import PROCESSED, PROCESSED_FIELDS, RAW_FIELDS
+from reelstats.schemas import LANDED_RECORD, PROCESSED, PROCESSED_FIELDS, RAW_FIELDS
 from reelstats.session import new_work_dir, use_utc
-from reelstats.sources import versions
+from reelstats.sources import landed, raw_json, recovery, versions
 from reelstats.sources.tables import read_table
 
 VIDEOS, TOP_VIDEOS, REMOVED = "videos", "top_videos", "removed"
+RAW_ZONE = "records"
 
 
 def purge_removed_videos_to(serving: DataFrame, responses: DataFrame, base: str, k: int = 10) -> DataFrame:
@@ -50,3 +51,37 @@ def backfill_top_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     backfill_top_videos_to(read_table(spark, tables_dir, "video_records", *RAW_FIELDS, "landed_at"), path)
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PROCESSED.fields)
     return spark.read.schema(f"rank int, {fields}, day date").parquet(path).select("day", "rank", *PROCESSED_FIELDS)
+
+
+def compact_raw_zone_to(records: DataFrame, base: str) -> None:
+    """Publish landed raw ``records`` without retried uploads and repeats, in few large files, as the
+    next version of the raw zone under ``base``. Until it's complete, readers see the one before."""
+    version = versions.Version(records.sparkSession, base)
+    # Spark sizes the files: small partitions are merged and large ones split.
+    version.write(RAW_ZONE, dedup.distinct_uploads(records).select(*LANDED_RECORD.names).hint("rebalance"))
+    version.commit()
+
+
+def compact_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compact the landed records into a fresh raw zone; return its records."""
+    base = f"{new_work_dir(spark, 'compact')}/raw"
+    compact_raw_zone_to(read_table(spark, tables_dir, "video_records"), base)
+    return versions.current(spark, base, RAW_ZONE, LANDED_RECORD)
+
+
+def recover_malformed_files_to(files: DataFrame, path: str) -> None:
+    """Recover what's complete in the ``files`` that don't parse: `records` with their file and
+    position, the same as a `raw` zone, and the `lost` files that gave none, with the reason."""
+    spark = files.sparkSession
+    recovery.recover_records(files).write.parquet(f"{path}/records")
+    found = spark.read.parquet(f"{path}/records")
+    raw_json.write_raw_json(found.select(*RAW_FIELDS), f"{path}/raw")
+    malformed = landed.read_landed_files(files).quarantine
+    malformed.join(found, "file_path", "left_anti").write.parquet(f"{path}/lost")
+
+
+def recover_malformed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recover the malformed landed files into a fresh folder; return their records."""
+    path = new_work_dir(spark, "recovered")
+    recover_malformed_files_to(read_table(spark, tables_dir, "landed_files"), path)
+    return spark.read.parquet(f"{path}/records")

@@ -40,7 +40,7 @@ def is_one_value(text: F.Column) -> F.Column:
                       & ~(text.contains("'") & unquoted.contains("'")), F.lit(False))
 
 
-def _is_object(text: F.Column) -> F.Column:
+def is_object(text: F.Column) -> F.Column:
     return F.json_object_keys(text).isNotNull() & is_one_value(text)
 
 
@@ -53,7 +53,7 @@ def classify_files(files: DataFrame) -> DataFrame:
     array_ok = (F.json_array_length(content).isNotNull() & is_one_value(content)
                 & F.forall(array_elements, lambda e: F.json_object_keys(e).isNotNull()))
     lines = F.filter(F.split(content, r"\r?\n"), lambda l: ~l.rlike(r"^\s*$"))
-    lines_ok = F.forall(lines, _is_object)
+    lines_ok = F.forall(lines, is_object)
     reason = (F.when(content.isNull(), F.lit("missing content"))
               .when(is_array & ~F.coalesce(array_ok, F.lit(False)), F.lit("invalid JSON array"))
               .when(~is_array & ~F.coalesce(lines_ok, F.lit(False)),

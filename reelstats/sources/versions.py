@@ -46,9 +46,10 @@ def current(spark: SparkSession, base: str, name: str, schema: StructType) -> Da
     return common.read_version(spark, f"{base}/{name}", last, schema)
 
 
-def every(spark: SparkSession, base: str, name: str, schema: StructType) -> DataFrame:
-    """A dataset's rows of all committed versions, for datasets that only list what's new."""
-    last = common.last_commit(spark, base)
+def every(spark: SparkSession, base: str, name: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """A dataset's rows of all committed versions (below ``before`` when given), for datasets that
+    only list what's new."""
+    last = common.last_commit(spark, base, before)
     if last is None:
         return spark.createDataFrame([], schema)
     numbered = StructType([*schema.fields, StructField("version", LongType())])
