@@ -87,7 +87,8 @@ class WordRanks:
         return made == sorted(made)
 
     def ids(self, word: str) -> list[int]:
-        return self.encode(" ".join(self.cut(word)) + " ")
+        # Letters alone are never cut, and most new words are nothing else.
+        return self.encode(word + " " if word.isalpha() else " ".join(self.cut(word)) + " ")
 
 
 class TextEncoder:
@@ -105,6 +106,8 @@ class TextEncoder:
         self.plain: set[str] = set()
         self.size = self.library.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
+        #: Each id as bytes: a word has too few ids for arrays to pay off.
+        self.id_bytes = [i.to_bytes(self.dtype.itemsize, "little") for i in range(self.size)]
         self.special = [t["content"] for t in settings["added_tokens"]]
         self.by_word = self._encode("a b\n\nc, d") == b"".join(map(self._encode, "a b c, d".split()))
         self.words = Remembered(self._encode, CACHED_WORDS)
@@ -114,7 +117,7 @@ class TextEncoder:
                         dtype=self.dtype).tobytes()
 
     def _encode_lowered(self, word: str) -> bytes:
-        return np.array(self.ranks.ids(word), dtype=self.dtype).tobytes()
+        return b"".join(map(self.id_bytes.__getitem__, self.ranks.ids(word)))
 
     def _is_plain(self, text: str) -> bool:
         """Whether Python lower-cases and cuts ``text`` as the library does. Each character is
