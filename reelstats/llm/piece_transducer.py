@@ -9,7 +9,8 @@ the smaller of two paths wins (the tropical semiring).
 In a unigram model a piece weighs its negative log probability. A byte-pair model has no
 such weights, but a cut is the one that merging yields exactly if each two neighbours
 would stay apart when merged alone. A state is therefore the last piece, and a step to a
-piece that merging wouldn't leave beside it has infinite weight.
+piece that merging wouldn't leave beside it has infinite weight. Only one path is left, so
+the first one found is the encoding, and most of the lattice is never built.
 """
 
 from __future__ import annotations
@@ -64,51 +65,87 @@ class PieceTransducer:
             for character in piece:
                 state = state.setdefault(character, {})
             state[""] = number
+        self.lengths = [len(p) for p in self.pieces]
+        #: For merged pieces, the next shorter piece that a piece begins with, or -1.
+        self.shorter = [-1] * self.size
+        if not unigram:
+            self._inherit(self.arcs, -1)
         # Where no piece goes on past a space mark or a newline, what lies between is cut alone.
         apart = not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids)
         self.parts = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if apart else "(?s:.+)").findall
-        self.cuts = Remembered(self._cut, CACHED_CUTS)
+        self.cuts = Remembered(self._lightest_cut if unigram else self._merged_cut, CACHED_CUTS)
+        self.merges = Remembered(self._merges, self.size)
         self.stay_apart = Remembered(self._merged_apart, CACHED_PAIRS)
 
-    def _merged_apart(self, pair: int) -> bool:
-        """Whether merging two pieces' characters ends in these pieces again; ``pair`` is
-        the first one's id times the number of pieces, plus the second one's."""
-        left, right = (self.pieces[i] for i in divmod(pair, self.size))
-        symbols = list(left + right)
+    def _inherit(self, state: dict, longest: int) -> None:
+        """Let each state from ``state`` on name the longest piece read so far, not only its own."""
+        piece = state.get("", -1)
+        if piece >= 0:
+            self.shorter[piece], longest = longest, piece
+        for character, following in state.items():
+            if character:
+                self._inherit(following, longest)
+        state[""] = longest
+
+    def _merges(self, piece: int) -> tuple[list[float], list[str], list[str]] | None:
+        """How a piece's characters merge into it: the score of each merge, and the first and the
+        last symbol before it and after all. None if they merge into something else."""
+        symbols = list(self.pieces[piece])
+        scores, first, last = [], [symbols[0]], [symbols[-1]]
         while len(symbols) > 1:
             best, at = -math.inf, -1
             for i in range(len(symbols) - 1):
-                piece = self.ids.get(symbols[i] + symbols[i + 1])
-                if piece is not None and self.scores[piece] > best:
-                    best, at = self.scores[piece], i
+                merged = self.ids.get(symbols[i] + symbols[i + 1])
+                if merged is not None and self.scores[merged] > best:
+                    best, at = self.scores[merged], i
             if at < 0:
-                break
+                return None
             symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == [left, right]
+            scores.append(best)
+            first.append(symbols[0])
+            last.append(symbols[-1])
+        return [*scores, -math.inf], first, last
+
+    def _merged_apart(self, pair: int) -> bool:
+        """Whether merging two pieces' characters ends in these pieces again; ``pair`` is
+        the first one's id times the number of pieces, plus the second one's."""
+        left, right = map(self.merges.__getitem__, divmod(pair, self.size))
+        if left is None or right is None:
+            return False
+        # Each side merges as it would alone, until a merge across the border comes first.
+        (left_scores, _, last), (right_scores, first, _) = left, right
+        i = j = 0
+        while True:
+            across = self.ids.get(last[i] + first[j])
+            before, after = left_scores[i], right_scores[j]
+            if across is not None and self.scores[across] > before and self.scores[across] >= after:
+                return False
+            if before == after == -math.inf:
+                return True
+            if before >= after:
+                i += 1
+            else:
+                j += 1
 
     def _fallback(self, character: str) -> list[int]:
         if self.byte_ids:
             return [self.byte_ids[b] for b in character.encode("utf-8")]
         return [self.unknown]
 
-    def _cut(self, text: str) -> tuple[int, ...]:
+    def _lightest_cut(self, text: str) -> tuple[int, ...]:
         """The lowest path through the lattice of ``text``, as ids."""
-        # A position's only state that counts is its best one: for merged pieces, the last
-        # piece of the text so far is the same in all of its continuations.
-        size, weights, apart, pieces = len(text), self.weights, self.stay_apart, self.size
-        merged = self.kind == BPE
+        size, weights = len(text), self.weights
         weight = [0.0] + [math.inf] * size
         last, begin = [-1] * (size + 1), [0] * (size + 1)
         for start in range(size):
-            before, so_far, state, end = last[start], weight[start], self.arcs, start
+            so_far, state, end = weight[start], self.arcs, start
             for character in text[start:start + self.longest]:
                 state = state.get(character)
                 if state is None:
                     break
                 end += 1
                 piece = state.get("")
-                if piece is not None and so_far + weights[piece] < weight[end] and (
-                        before < 0 or not merged or apart[before * pieces + piece]):
+                if piece is not None and so_far + weights[piece] < weight[end]:
                     weight[end], last[end], begin[end] = so_far + weights[piece], piece, start
             if text[start] not in self.ids and so_far + self.unknown_weight < weight[start + 1]:
                 weight[start + 1], last[start + 1], begin[start + 1] = so_far + self.unknown_weight, -1, start
@@ -119,6 +156,45 @@ class PieceTransducer:
             end = begin[end]
         return tuple(reversed(ids))
 
+    def _merged_cut(self, text: str) -> tuple[int, ...]:
+        """The path through the lattice of ``text`` on which all neighbours stay apart, as ids."""
+        # Longer pieces come first. All such paths to a position end in the same piece, so one
+        # from which the end can't be reached is closed for good.
+        size, apart, pieces, lengths, shorter = len(text), self.stay_apart, self.size, self.lengths, self.shorter
+        path: list[int] = []
+        closed: set[int] = set()
+        at, before, back = 0, -1, False
+        while at < size:
+            if not back:
+                state = self.arcs
+                for character in text[at:at + self.longest]:
+                    following = state.get(character)
+                    if following is None:
+                        break
+                    state = following
+                piece = state[""]
+            while piece >= 0 and (closed and at + lengths[piece] in closed
+                                  or before >= 0 and not apart[before * pieces + piece]):
+                piece = shorter[piece]
+            back = piece < 0 and (text[at] in self.ids or at + 1 in closed)
+            if not back:
+                path.append(piece)
+                at += lengths[piece] if piece >= 0 else 1
+                before = piece
+                continue
+            closed.add(at)
+            piece = path.pop()
+            at -= lengths[piece] if piece >= 0 else 1
+            before = path[-1] if path else -1
+        if -1 not in path:
+            return tuple(path)
+        ids: list[int] = []
+        at = 0
+        for piece in path:
+            ids += [piece] if piece >= 0 else self._fallback(text[at])
+            at += lengths[piece] if piece >= 0 else 1
+        return tuple(ids)
+
     def encode(self, text: str | None) -> list[int]:
         """The ids of ``text``, without begin and end marks; NULL and empty texts have none."""
         if not text:

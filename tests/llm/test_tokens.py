@@ -120,3 +120,12 @@ def test_pieces_decode_to_the_text(docs):
         model = file.read()
     rows = piece_transducer.decode_pieces(piece_transducer.encode_pieces(docs, model), model).collect()
     assert len(rows) == len(ROWS) and all(r.decoded == (r.text or "") for r in rows)
+
+
+def test_merged_pieces_are_cut_without_trying_all_neighbours():
+    """Of a lattice's pieces, only those along the path and the ones tried just before are compared."""
+    with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
+        pieces = piece_transducer.PieceTransducer(file.read())
+    ids = pieces.encode("unbelievably" * 20)
+    assert ids == encoders()[3].encode("unbelievably" * 20)
+    assert len(pieces.stay_apart) <= len(set(zip(ids, ids[1:]))) + 5
