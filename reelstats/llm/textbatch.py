@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-SLICE_BYTES = 4 << 20
+#: Scanning takes up to a hundred times a slice's size for positions and hashes.
+SLICE_BYTES = 1 << 20
 LONG_SPAN = 4096
 
 _SPACE = np.zeros(256, dtype=bool)

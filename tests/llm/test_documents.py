@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,3 +155,12 @@ def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a", "s", "x")], SCHEMA)
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert [r.score for r in model.score(docs).collect()] == [0.0]
+
+
+def test_toxicity_features_take_little_memory_for_many_texts():
+    texts = toxicity.pa.array(["some plain words, YOU said! " * 100] * 3000)
+    tracemalloc.start()
+    rows = sum(len(toxicity.features(part, np.zeros(0, np.uint64))) for part in toxicity.tb.slices(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 3000 and peak < 100e6
