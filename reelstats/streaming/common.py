@@ -35,7 +35,7 @@ def read_version(spark: SparkSession, base: str, version: int, schema: StructTyp
 
 def write_version(df: DataFrame, base: str, version: int) -> str:
     path = version_path(base, version)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return path
 
 

@@ -1,9 +1,8 @@
 """Incremental refresh of the processed snapshot from newly landed raw files.
 
-Each micro-batch holds only files not processed before. Its records are typed and
-deduplicated; rows of the previous snapshot version whose ids the batch does not
-touch are carried over unchanged, the touched ids are merged with the batch by the
-same survivor order (an associative ``max``), the result is written as the next
+Each micro-batch holds only files not processed before. Its typed records and the rows
+of the previous snapshot version are deduplicated together by the survivor order (an
+associative ``max``), which shuffles both once. The result is written as the next
 version, and the top-ten dataset is rewritten from it. Because the merge is
 associative and idempotent, the final snapshot equals a full batch run over all
 files, however the files are split into batches, and replaying a batch changes
@@ -44,27 +43,22 @@ class IncrementalPaths:
         return f"{self.output}/top_videos"
 
 
-def merged_snapshot(previous: DataFrame | None, found: DataFrame) -> DataFrame:
-    """``previous`` with the typed rows ``found`` (one per id) merged in. Only rows whose ids
-    were found are compared; the others pass through."""
-    if previous is None:
-        return cleaning.with_engagement_rate(found)
-    untouched, touched = common.split_by_keys(previous, found, "video_id")
-    changed = dedup.deduplicate_videos(touched.select(*TYPED.fieldNames()).unionByName(found))
-    return untouched.unionByName(cleaning.with_engagement_rate(changed).select(*PROCESSED_FIELDS))
+def merged_snapshot(previous: DataFrame | None, typed: DataFrame) -> DataFrame:
+    """``previous`` with ``typed`` rows merged in, one row per id."""
+    if previous is not None:
+        typed = previous.select(*TYPED.fieldNames()).unionByName(typed)
+    return cleaning.with_engagement_rate(dedup.deduplicate_videos(typed))
 
 
 def merge_batch(batch: DataFrame, batch_id: int, paths: IncrementalPaths, k: int = 10) -> None:
     """Merge one micro-batch of raw records into snapshot version ``batch_id``."""
     spark = batch.sparkSession
-    typed = dedup.deduplicate_videos(
-        cleaning.type_raw_records(batch.select(*RAW_FIELDS)).select(*TYPED.fieldNames())).persist()
+    typed = cleaning.type_raw_records(batch.select(*RAW_FIELDS)).select(*TYPED.fieldNames())
     last = common.last_commit(spark, paths.snapshots, before=batch_id)
     # The newest complete snapshot: versions are committed only after being written.
     previous = None if last is None else common.read_version(spark, paths.snapshots, last, PROCESSED)
     merged = merged_snapshot(previous, typed)
     common.write_version(merged.select(*PROCESSED_FIELDS), paths.snapshots, batch_id)
-    typed.unpersist()
     written = common.read_version(spark, paths.snapshots, batch_id, PROCESSED)
     ranking.top_videos(written, k).coalesce(1).write.mode("overwrite").parquet(paths.top_videos)
     common.record_commit(spark, paths.snapshots, batch_id)
