@@ -247,6 +247,8 @@ def decode_pieces(docs: DataFrame, model: bytes, ids: str = "ids", name: str = "
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         run = transducer(model).decode
-        return pa.array([run(r.as_py() or []) for r in rows], pa.string())
+        # The numbers of all rows at once: one by one they take longer than decoding.
+        numbers, ends = rows.flatten().to_pylist(), np.cumsum(rows.value_lengths().fill_null(0)).tolist()
+        return pa.array([run(numbers[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
 
     return docs.withColumn(unused_name(docs, name), decode(F.col(ids)))

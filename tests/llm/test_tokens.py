@@ -129,3 +129,13 @@ def test_merged_pieces_are_cut_without_trying_all_neighbours():
     ids = pieces.encode("unbelievably" * 20)
     assert ids == encoders()[3].encode("unbelievably" * 20)
     assert len(pieces.stay_apart) <= len(set(zip(ids, ids[1:]))) + 5
+
+
+
+def test_missing_and_empty_arrays_decode_to_empty_texts(spark):
+    with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    arrays = [None, encoders()[2].encode("one"), [], None, encoders()[2].encode("two three")]
+    rows = spark.createDataFrame(list(enumerate(arrays)), "n int, ids array<int>").coalesce(1)
+    decoded = {r.n: r.decoded for r in piece_transducer.decode_pieces(rows, model).collect()}
+    assert [decoded[n] for n in range(5)] == ["", "one", "", "", "two three"]
