@@ -11,6 +11,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +35,14 @@ class Remembered(dict):
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
+        self.keep({key: value})
+        return value
+
+    def keep(self, new: dict) -> None:
         if len(self) >= self.limit:
             self.older = self.copy()
             self.clear()
-        self[key] = value
-        return value
+        self.update(new)
 
 
 def byte_characters() -> dict[str, int]:
@@ -65,7 +69,7 @@ class WordRanks:
 
     END = "</w>"
 
-    def __init__(self, settings: dict):
+    def __init__(self, settings: dict, dtype: np.dtype):
         characters, special = byte_characters(), {t["content"] for t in settings["added_tokens"]}
 
         def raw(token: str) -> bytes:
@@ -74,6 +78,10 @@ class WordRanks:
 
         ranks = {raw(t): i for t, i in settings["model"]["vocab"].items() if t not in special}
         self.encode = Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.dtype = dtype
+        #: Marks the ids that close a word.
+        self.closing = np.zeros(max(ranks.values()) + 1, bool)
+        self.closing[[i for token, i in ranks.items() if token.endswith(b" ")]] = True
         self.cut = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
 
     @classmethod
@@ -86,9 +94,14 @@ class WordRanks:
         made = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
         return made == sorted(made)
 
-    def ids(self, word: str) -> list[int]:
+    def ids(self, words: list[str]) -> list[bytes]:
+        """Each word's packed ids. One call for many words costs far less than a call for each."""
         # Letters alone are never cut, and most new words are nothing else.
-        return self.encode(word + " " if word.isalpha() else " ".join(self.cut(word)) + " ")
+        parts = [[word] if word.isalpha() else self.cut(word) for word in words]
+        ids = np.array(self.encode(" ".join(chain.from_iterable(parts)) + " "), self.dtype)
+        ends = np.concatenate(([0], np.flatnonzero(self.closing[ids]) + 1)) * self.dtype.itemsize
+        ends, packed = ends[np.cumsum([0, *map(len, parts)])].tolist(), ids.tobytes()
+        return [packed[start:end] for start, end in pairwise(ends)]
 
 
 class TextEncoder:
@@ -101,13 +114,11 @@ class TextEncoder:
     def __init__(self, tokenizer: str):
         self.library = Tokenizer.from_str(tokenizer)
         settings = json.loads(tokenizer)
-        self.ranks = WordRanks(settings) if WordRanks.fits(settings) else None
-        self.lowered = Remembered(self._encode_lowered, CACHED_WORDS)
         self.plain: set[str] = set()
         self.size = self.library.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
-        #: Each id as bytes: a word has too few ids for arrays to pay off.
-        self.id_bytes = [i.to_bytes(self.dtype.itemsize, "little") for i in range(self.size)]
+        self.ranks = WordRanks(settings, self.dtype) if WordRanks.fits(settings) else None
+        self.lowered = Remembered(lambda word: self.ranks.ids([word])[0], CACHED_WORDS)
         self.special = [t["content"] for t in settings["added_tokens"]]
         self.by_word = self._encode("a b\n\nc, d") == b"".join(map(self._encode, "a b c, d".split()))
         self.words = Remembered(self._encode, CACHED_WORDS)
@@ -116,8 +127,19 @@ class TextEncoder:
         return np.array(self.library.encode(text, add_special_tokens=False).ids,
                         dtype=self.dtype).tobytes()
 
-    def _encode_lowered(self, word: str) -> bytes:
-        return b"".join(map(self.id_bytes.__getitem__, self.ranks.ids(word)))
+    def _encode_lowered(self, words: list[str]) -> bytes:
+        """The ids of lower-cased words. Those that aren't remembered are encoded together."""
+        known = self.lowered
+        ids = list(map(known.get, words))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        if missing:
+            new = {words[i]: known.older.get(words[i]) for i in missing}
+            unseen = [word for word, found in new.items() if found is None]
+            new.update(zip(unseen, self.ranks.ids(unseen)))
+            known.keep(new)
+            for i in missing:
+                ids[i] = new[words[i]]
+        return b"".join(ids)
 
     def _is_plain(self, text: str) -> bool:
         """Whether Python lower-cases and cuts ``text`` as the library does. Each character is
@@ -134,7 +156,7 @@ class TextEncoder:
             return b""
         whole = _SEPARATORS.search(text) or any(s in text for s in self.special)
         if self.ranks and not whole and self._is_plain(text):
-            return b"".join(map(self.lowered.__getitem__, text.lower().split()))
+            return self._encode_lowered(text.lower().split())
         if not self.by_word or whole:
             return self._encode(text)
         return b"".join(map(self.words.__getitem__, text.split()))

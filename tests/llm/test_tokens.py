@@ -131,6 +131,16 @@ def test_merged_pieces_are_cut_without_trying_all_neighbours():
     assert len(pieces.stay_apart) <= len(set(zip(ids, ids[1:]))) + 5
 
 
+def test_new_words_of_a_text_are_encoded_in_one_call():
+    words = TextEncoder(read_text_file(WORDS))
+    encode, calls = words.ranks.encode, []
+    words.ranks.encode = lambda text: calls.append(text) or encode(text)
+    # Made-up words, some of which are cut.
+    text = " ".join(f"{a}{b}ix{end}" for a in "bcdf" for b in "aeiou" for end in ("", ",", "'s", "7"))
+    for _ in range(2):
+        assert np.frombuffer(words.encode(text), words.dtype).tolist() == library_words(text)
+    assert len(calls) == 1
+
 
 def test_missing_and_empty_arrays_decode_to_empty_texts(spark):
     with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
