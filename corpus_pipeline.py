@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm import jobs
-from reelstats.llm.frames import saved, unused_name
+from reelstats.llm.frames import batches_of, saved, unused_name
 from reelstats.llm.line_quality import keep_good_documents
 from reelstats.llm.near_duplicates import drop_near_duplicates
 from reelstats.sources.tables import read_table
@@ -38,6 +38,9 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return jobs.pack_documents(docs)
 
 
+#: Whole texts that an Arrow function gets at once.
+BATCH_ROWS = 1000
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("quality", drop_poor),
@@ -49,6 +52,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents; each one's result is written and reread."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), f"corpus-{name}")
+    with batches_of(spark, BATCH_ROWS):
+        for name, stage in STAGES:
+            docs = saved(stage(spark, docs, sf_dir), f"corpus-{name}")
     return docs

@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from reelstats.llm import packing, piece_transducer, token_counts, token_store
+from reelstats.llm import frames, packing, piece_transducer, token_counts, token_store
 from reelstats.llm.tokenizing import TextEncoder, read_text_file
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -149,3 +150,15 @@ def test_missing_and_empty_arrays_decode_to_empty_texts(spark):
     rows = spark.createDataFrame(list(enumerate(arrays)), "n int, ids array<int>").coalesce(1)
     decoded = {r.n: r.decoded for r in piece_transducer.decode_pieces(rows, model).collect()}
     assert [decoded[n] for n in range(5)] == ["", "one", "", "", "two three"]
+
+
+def test_arrow_functions_get_few_rows_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    with frames.batches_of(spark, 7):
+        found = [r.n for r in spark.range(0, 20, 1, 1).mapInArrow(sizes, "n long").collect()]
+    assert found == [7, 7, 6] and spark.conf.get(name) == before
