@@ -233,8 +233,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int,
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in few_rows(batches):
             row, start, ids = [], [], []
-            for i, text in enumerate(batch.column(1)):
-                every = np.frombuffer(encoder.encode(text.as_py()) + end, encoder.dtype).astype("<u4")
+            for i, found in enumerate(encoder.encode_all(batch.column(1).to_pylist())):
+                every = np.frombuffer(found + end, encoder.dtype).astype("<u4")
                 for at in range(0, len(every), capacity):
                     row.append(i)
                     start.append(at)

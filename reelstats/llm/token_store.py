@@ -14,7 +14,7 @@ ascending order of document id through its ``shard`` numbers: `doc_id`, `shard`,
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,22 +30,50 @@ _BYTE = np.arange(4, dtype=np.uint8)
 _TOKENS = ("doc_id long, shard int, shard_start long, n_tokens long, control binary, data binary")
 
 
-def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of some ranks (unsigned, below 2**32)."""
+def _places(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each row's values begin, where its length codes begin, and each value's code.
+
+    The codes of a row fill whole control bytes.
+    """
+    starts, codes = (np.concatenate(([0], np.cumsum(n))) for n in (counts, -(-counts // 4) * 4))
+    return starts, codes, np.arange(starts[-1]) + np.repeat(codes[:-1] - starts[:-1], counts)
+
+
+def pack_rows(ranks: np.ndarray, counts: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """Control bytes and data bytes of each row, which has so many of the ``ranks`` (below 2**32)."""
     ranks = ranks.astype("<u4")
     more = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    codes = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
-    codes[:len(ranks)] = more
-    control = (codes.reshape(-1, 4) << (2 * _BYTE)).sum(axis=1, dtype=np.uint8)
-    return control.tobytes(), ranks.view(np.uint8).reshape(-1, 4)[_BYTE <= more[:, None]].tobytes()
+    starts, code_starts, places = _places(counts)
+    codes = np.zeros(code_starts[-1], np.uint8)
+    codes[places] = more
+    control = (codes.reshape(-1, 4) << (2 * _BYTE)).sum(axis=1, dtype=np.uint8).tobytes()
+    data = ranks.view(np.uint8).reshape(-1, 4)[_BYTE <= more[:, None]].tobytes()
+    ends = np.concatenate(([0], np.cumsum(more + np.int64(1))))[starts]
+    return _cut(control, code_starts // 4), _cut(data, ends)
+
+
+def unpack_rows(control: bytes, data: bytes, counts: np.ndarray) -> np.ndarray:
+    """The ranks of all rows that `pack_rows` wrote, from their joined bytes."""
+    places = _places(counts)[2]
+    lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[places]
+    out = np.zeros((len(places), 4), np.uint8)
+    out[_BYTE < lengths[:, None]] = np.frombuffer(data, np.uint8)
+    return out.reshape(-1).view("<u4")
+
+
+def _cut(packed: bytes, ends: np.ndarray) -> list[bytes]:
+    return [packed[start:end] for start, end in pairwise(ends.tolist())]
+
+
+def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
+    """Control bytes and data bytes of some ranks (unsigned, below 2**32)."""
+    control, data = pack_rows(ranks, np.array([len(ranks)]))
+    return control[0], data[0]
 
 
 def unpack_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     """The ``count`` ranks that `pack_ranks` wrote."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:count]
-    out = np.zeros((count, 4), np.uint8)
-    out[_BYTE < lengths[:, None]] = np.frombuffer(data, np.uint8)
-    return out.reshape(-1).view("<u4")
+    return unpack_rows(control, data, np.array([count]))
 
 
 def encoded(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id",
@@ -56,7 +84,7 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id"
         encoder = text_encoder(tokenizer)
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in few_rows(batches):
-            ids = [encoder.encode(t.as_py()) + end for t in batch.column(1)]
+            ids = [found + end for found in encoder.encode_all(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())],
                                              ["doc_id", "ids"])
 
@@ -95,18 +123,15 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int,
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
-        for batch in batches:
-            lengths, starts, control, data = [], [], [], []
-            for row in batch.column("ids"):
-                ranks = rank_of[np.frombuffer(row.as_buffer(), dtype)]
-                lengths.append(len(ranks))
-                starts.append(start)
-                start += len(ranks)
-                for part, packed in zip((control, data), pack_ranks(ranks)):
-                    part.append(packed)
+        for batch in few_rows(batches):
+            rows = batch.column("ids").to_pylist()
+            lengths = np.array([len(row) // dtype.itemsize for row in rows], np.int64)
+            ends = start + np.cumsum(lengths)
+            control, data = pack_rows(rank_of[np.frombuffer(b"".join(rows), dtype)], lengths)
+            start = int(ends[-1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("shard"), pa.array(starts, pa.int64()),
-                 pa.array(lengths, pa.int64()), pa.array(control, pa.binary()),
+                [batch.column("doc_id"), batch.column("shard"), pa.array(ends - lengths),
+                 pa.array(lengths), pa.array(control, pa.binary()),
                  pa.array(data, pa.binary())],
                 ["doc_id", "shard", "shard_start", "n_tokens", "control", "data"])
 
@@ -127,9 +152,11 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     by_rank[ranks["rank"].to_numpy()] = ranks["id"].to_numpy()
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [by_rank[unpack_ranks(c.as_py(), d.as_py(), n.as_py())].tobytes() for c, d, n in
-                   zip(batch.column("control"), batch.column("data"), batch.column("n_tokens"))]
+        for batch in few_rows(batches):
+            counts = batch.column("n_tokens").to_numpy()
+            control, data = (b"".join(batch.column(c).to_pylist()) for c in ("control", "data"))
+            ids = _cut(by_rank[unpack_rows(control, data, counts)].tobytes(),
+                       4 * np.concatenate(([0], np.cumsum(counts))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("start"), batch.column("n_tokens"),
                  pa.array(ids, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])

@@ -20,6 +20,8 @@ from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 100_000
+#: Characters of the texts that are encoded together; a longer text is encoded alone.
+TOGETHER = 1 << 20
 #: str.split() cuts at these, the tokenizer doesn't count them as white space.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -63,6 +65,13 @@ _WORD_SETTINGS = (
         {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]})
 
 
+_SPACE, _LETTER, _NUMBER, _OTHER = range(4)
+
+
+def _codes(characters: str) -> list[int]:
+    return list(map(ord, characters))
+
+
 class WordRanks:
     """Ids of lower-cased words from a faster library that knows no word ends: a space takes
     their place, as none is left within words."""
@@ -77,12 +86,15 @@ class WordRanks:
             return bytes(characters[c] for c in word) + b" " * (word != token)
 
         ranks = {raw(t): i for t, i in settings["model"]["vocab"].items() if t not in special}
-        self.encode = Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.library = Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.encode = self.library.encode_ordinary
         self.dtype = dtype
         #: Marks the ids that close a word.
         self.closing = np.zeros(max(ranks.values()) + 1, bool)
         self.closing[[i for token, i in ranks.items() if token.endswith(b" ")]] = True
         self.cut = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        #: What each character that `learn` was given is: white space, letter, number or other.
+        self.kinds = np.zeros(0x110000, np.uint8)
 
     @classmethod
     def fits(cls, settings: dict) -> bool:
@@ -103,6 +115,37 @@ class WordRanks:
         ends, packed = ends[np.cumsum([0, *map(len, parts)])].tolist(), ids.tobytes()
         return [packed[start:end] for start, end in pairwise(ends)]
 
+    def learn(self, characters: str) -> None:
+        for c in characters:
+            self.kinds[ord(c)] = _SPACE if c.isspace() else {"L": _LETTER, "N": _NUMBER}.get(
+                unicodedata.category(c)[0], _OTHER)
+
+    def text_ids(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of lower-cased texts whose characters `learn` knows. All texts are cut
+        at once, at the places where the tokenizer's pattern cuts them."""
+        codes = np.frombuffer(("\n".join(texts) + "\n\n\n").encode("utf-32-le"), "<u4")
+        kinds = self.kinds[codes]
+        inside = kinds != _SPACE
+        begins = inside.copy()
+        begins[1:] &= (kinds[1:] != kinds[:-1]) | (kinds[1:] == _NUMBER)
+        # An apostrophe that follows no other mark belongs to the short endings after it.
+        marks = np.flatnonzero(codes == ord("'"))
+        marks = marks[begins[marks]]
+        one, two = codes[marks + 1], codes[marks + 2]
+        short = np.isin(one, _codes("stmd"))
+        long = (np.isin(one, _codes("rv")) & (two == ord("e"))) | ((one == ord("l")) & (two == ord("l")))
+        begins[marks[short | long] + 1] = False
+        after = np.concatenate((marks[short] + 2, marks[long] + 3))
+        begins[after] = inside[after]
+        # A space closes each part, also where there is none in the text.
+        apart = np.flatnonzero(begins[1:] & inside[:-1]) + 1
+        spaced = np.insert(np.where(inside, codes, ord(" ")).astype("<u4"), apart, ord(" "))
+        ids = self.library.encode_to_numpy(spaced.tobytes().decode("utf-32-le"))
+        parts = np.searchsorted(np.flatnonzero(begins), np.cumsum([0, *(len(t) + 1 for t in texts)]))
+        ends = np.concatenate(([0], np.flatnonzero(self.closing[ids]) + 1))[parts] * self.dtype.itemsize
+        packed = ids.astype(self.dtype).tobytes()
+        return [packed[start:end] for start, end in pairwise(ends.tolist())]
+
 
 class TextEncoder:
     """Encodes texts to little-endian ids of ``dtype``, without added special tokens.
@@ -146,21 +189,49 @@ class TextEncoder:
         tried once; those without a category here may be letters in newer Unicode tables."""
         new = set(text) - self.plain
         same = self.library.normalizer.normalize_str
-        self.plain |= {c for c in new if unicodedata.category(c) != "Cn" and c not in "\u03a3\u0130"
-                       and same(c) == (" " if c.isspace() else c.lower())}
+        known = {c for c in new if unicodedata.category(c) != "Cn" and c not in "\u03a3\u0130"
+                 and same(c) == (" " if c.isspace() else c.lower())}
+        self.ranks.learn("".join(known).lower())
+        self.plain |= known
         return new <= self.plain and unicodedata.is_normalized("NFC", text)
 
+    def _as_whole(self, text: str) -> bool:
+        return bool(_SEPARATORS.search(text)) or any(s in text for s in self.special)
+
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``; NULL counts as empty."""
         if not text:
             return b""
-        whole = _SEPARATORS.search(text) or any(s in text for s in self.special)
+        whole = self._as_whole(text)
         if self.ranks and not whole and self._is_plain(text):
             return self._encode_lowered(text.lower().split())
         if not self.by_word or whole:
             return self._encode(text)
         return b"".join(map(self.words.__getitem__, text.split()))
 
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text. Plain ones are encoded together, without looking up words: most
+        words of a large corpus are rare, and remembering them costs more than it saves."""
+        out, plain, size = [b""] * len(texts), [], 0
+
+        def flush() -> None:
+            for i, ids in zip(plain, self.ranks.text_ids([texts[i].lower() for i in plain]) if plain else []):
+                out[i] = ids
+
+        for i, text in enumerate(texts):
+            if not text:
+                continue
+            if not self.ranks or self._as_whole(text) or not self._is_plain(text):
+                out[i] = self.encode(text)
+                continue
+            if size + len(text) > TOGETHER:
+                flush()
+                plain, size = [], 0
+            plain.append(i)
+            size += len(text)
+        flush()
+        return out
+
 
 _encoders: dict[int, TextEncoder] = {}
 

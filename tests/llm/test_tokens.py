@@ -67,6 +67,31 @@ def test_counts_keep_all_rows_and_columns(spark, docs):
     assert token_counts.count_tokens(empty, read_text_file(BYTES)).count() == 0
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(texts | st.sampled_from(["it's 'tis 7's", "we've!'ll", "''s", ".'d 12", "l'él're"]), max_size=8))
+def test_texts_encoded_together_agree_with_the_library(rows):
+    words = encoders()[0]
+    found = words.encode_all([None, *rows])
+    assert [np.frombuffer(ids, words.dtype).tolist() for ids in found] == [[], *map(library_words, rows)]
+
+
+def test_rare_words_of_many_texts_are_encoded_in_one_call():
+    words = TextEncoder(read_text_file(WORDS))
+    words.encode = words.ranks.encode = None
+    # Made-up words, each in one text only.
+    rows = [" ".join(f"{a}{b}ix{n}, {b}{a}" for a in "bcdf" for b in "aeiou") for n in range(50)]
+    found = words.encode_all(rows)
+    assert [np.frombuffer(ids, words.dtype).tolist() for ids in found] == list(map(library_words, rows))
+
+
+@given(st.lists(st.lists(st.integers(0, 2**32 - 1)), min_size=1))
+def test_packed_rows_come_back(rows):
+    ranks, counts = np.array([n for row in rows for n in row], np.uint32), np.array([*map(len, rows)])
+    control, data = token_store.pack_rows(ranks, counts)
+    assert list(zip(control, data)) == [token_store.pack_ranks(np.array(row, np.uint32)) for row in rows]
+    assert token_store.unpack_rows(b"".join(control), b"".join(data), counts).tolist() == ranks.tolist()
+
+
 @given(st.lists(st.integers(0, 2**32 - 1)))
 def test_packed_ranks_come_back(ranks):
     control, data = token_store.pack_ranks(np.array(ranks, np.uint32))
