@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from reelstats.llm.tokenizing import Remembered
 SPACE = "▁"
 CACHED_CUTS = 300_000
 CACHED_PAIRS = 400_000
+#: Arrays of ids that are decoded together.
+DECODED_ROWS = 500
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
@@ -54,6 +57,7 @@ class PieceTransducer:
         self.surface = [b"" if p.type == CONTROL else " ⁇ ".encode() if p.type == UNKNOWN else
                         bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else
                         p.piece.replace(SPACE, " ").encode() for p in spec.pieces]
+        self.surfaces = pa.array(self.surface, pa.large_binary())
         self.size = len(self.pieces)
         unigram = self.kind == UNIGRAM
         self.weights = [-score if unigram else 0.0 for score in self.scores]
@@ -73,6 +77,7 @@ class PieceTransducer:
         # Where no piece goes on past a space mark or a newline, what lies between is cut alone.
         apart = not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids)
         self.parts = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if apart else "(?s:.+)").findall
+        self.last: tuple[pa.Array, pa.ListArray] | None = None
         self.cuts = Remembered(self._lightest_cut if unigram else self._merged_cut, CACHED_CUTS)
         self.merges = Remembered(self._merges, self.size)
         self.stay_apart = Remembered(self._merged_apart, CACHED_PAIRS)
@@ -206,13 +211,36 @@ class PieceTransducer:
             ids = [a for a, b in zip(ids, [None, *ids]) if a != self.unknown or a != b]
         return ids
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text.
+
+        Spark runs a function once for each expression that uses its column, such as decoding,
+        with one batch of texts after the other. The last batch's ids are therefore kept.
+        """
+        if self.last is None or not texts.equals(self.last[0]):
+            self.last = None
+            ids = [np.array(self.encode(t.as_py()), np.int32) for t in texts]
+            self.last = texts, pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]).astype(np.int32),
+                                                        np.concatenate([np.zeros(0, np.int32), *ids]))
+        return self.last[1]
+
     def decode(self, ids: list[int]) -> str:
         """The text of some ids: the transducer read from its output to its input.
 
         Bytes that form no character become replacement characters.
         """
-        text = b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if self.prefix and text.startswith(" ") else text
+        return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0]
+
+    def decode_all(self, rows: pa.ListArray) -> list[str]:
+        """The text of each row's ids; a NULL row has none."""
+        found = self.surfaces.take(rows.flatten())
+        if not len(found):
+            return [""] * len(rows)
+        ends = np.concatenate(([0], np.cumsum(rows.value_lengths().fill_null(0))))
+        ends = np.frombuffer(found.buffers()[1], np.int64)[ends].tolist()
+        raw = memoryview(found.buffers()[2] or b"")
+        texts = [str(raw[start:end], "utf-8", "replace") for start, end in pairwise(ends)]
+        return [t[1:] if self.prefix and t.startswith(" ") else t for t in texts]
 
 
 _transducers: dict[int, PieceTransducer] = {}
@@ -234,10 +262,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", name: str =
     """
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        run = transducer(model).encode
-        ids = [np.array(run(t.as_py()), np.int32) for t in texts]
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]).astype(np.int32),
-                                        np.concatenate([np.zeros(0, np.int32), *ids]))
+        return transducer(model).encode_all(texts)
 
     return docs.withColumn(unused_name(docs, name), encode(F.col(text)))
 
@@ -246,9 +271,8 @@ def decode_pieces(docs: DataFrame, model: bytes, ids: str = "ids", name: str = "
     """Add the text of each row's array of ids; a NULL array gives an empty text."""
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        run = transducer(model).decode
-        # The numbers of all rows at once: one by one they take longer than decoding.
-        numbers, ends = rows.flatten().to_pylist(), np.cumsum(rows.value_lengths().fill_null(0)).tolist()
-        return pa.array([run(numbers[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
+        run = transducer(model).decode_all
+        return pa.array([text for first in range(0, len(rows), DECODED_ROWS)
+                         for text in run(rows.slice(first, DECODED_ROWS))], pa.string())
 
     return docs.withColumn(unused_name(docs, name), decode(F.col(ids)))

@@ -187,3 +187,22 @@ def test_arrow_functions_get_few_rows_at_once(spark):
     with frames.batches_of(spark, 7):
         found = [r.n for r in spark.range(0, 20, 1, 1).mapInArrow(sizes, "n long").collect()]
     assert found == [7, 7, 6] and spark.conf.get(name) == before
+
+
+def test_texts_are_encoded_once_for_ids_and_decoding():
+    with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
+        pieces = piece_transducer.PieceTransducer(file.read())
+    encode, calls = pieces.encode, []
+    pieces.encode = lambda text: calls.append(text) or encode(text)
+    expected = [encoders()[3].encode(t or "") for t in TEXTS]
+    assert [pieces.encode_all(pa.array(TEXTS)).to_pylist() for _ in range(2)] == [expected] * 2
+    assert len(calls) == len(TEXTS)
+    assert pieces.encode_all(pa.array(TEXTS[3:])).to_pylist() == expected[3:]
+
+
+def test_arrays_decode_together_as_one_by_one():
+    with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
+        pieces = piece_transducer.PieceTransducer(file.read())
+    rows = pa.array([pieces.encode(t) if t else None for t in TEXTS * 3], pa.list_(pa.int32()))
+    assert pieces.decode_all(rows) == [t or "" for t in TEXTS * 3]
+    assert pieces.decode_all(rows.slice(3, 5)) == [t or "" for t in (TEXTS * 3)[3:8]]
