@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reelstats.llm import frames, packing, piece_transducer, token_counts, token_store
 from reelstats.llm.tokenizing import TextEncoder, read_text_file
 
@@ -206,3 +207,11 @@ def test_arrays_decode_together_as_one_by_one():
     rows = pa.array([pieces.encode(t) if t else None for t in TEXTS * 3], pa.list_(pa.int32()))
     assert pieces.decode_all(rows) == [t or "" for t in TEXTS * 3]
     assert pieces.decode_all(rows.slice(3, 5)) == [t or "" for t in (TEXTS * 3)[3:8]]
+
+
+def test_pipeline_stages_get_few_texts_at_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(corpus_pipeline, "drop_near_duplicates",
+                        lambda docs: seen.append(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")))
+    dict(corpus_pipeline.STAGES)["near_duplicates"](spark, None, "")
+    assert seen == [str(corpus_pipeline.BATCH_ROWS)]
