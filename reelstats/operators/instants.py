@@ -37,7 +37,8 @@ def with_surrounding_lookups(instants: DataFrame, lookups: DataFrame) -> DataFra
     asked = instants.select("video_id", F.col("at").alias("_t"), payload.alias("_asked"))
     figures = [c for c in lookups.columns if c not in ("video_id", "fetched_at")]
     known = lookups.select("video_id", F.col("fetched_at").alias("_t"), F.struct("fetched_at", *figures).alias("_known"))
-    line = asked.unionByName(known, allowMissingColumns=True).withColumn("_day", ty.utc_day("_t"))
+    line = (asked.unionByName(known, allowMissingColumns=True).where(F.col("video_id").isNotNull())
+            .withColumn("_day", ty.utc_day("_t")))
 
     # Of equal times the lookup comes first in both directions, so it counts for both sides.
     key = ["video_id", "_day"]
@@ -52,7 +53,9 @@ def with_surrounding_lookups(instants: DataFrame, lookups: DataFrame) -> DataFra
     across = days.select(
         *key, F.last("_last", ignorenulls=True).over(other(F.asc("_day"))).alias("_earlier"),
         F.last("_first", ignorenulls=True).over(other(F.desc("_day"))).alias("_later"))
-    found = in_day.where(F.col("_asked").isNotNull()).join(across, key)
+    # Every day of the line is in ``across``. An inner join would also filter the days of one side
+    # before its shuffles, and Spark could not use the lookups' shuffle for both sides.
+    found = in_day.where(F.col("_asked").isNotNull() & F.col("_t").isNotNull()).join(across, key, "left")
     named = {"video_id": F.col("video_id"), "at": F.col("_t")}
     return found.select(*[named.get(c, F.col("_asked")[c]).alias(c) for c in instants.columns],
                         F.coalesce("_before", "_earlier").alias("before"),

@@ -32,12 +32,15 @@ class KeyedTable:
         """All rows as of the last committed version before ``version``."""
         return self._rows(version.spark, version.base, version.before)
 
-    def write(self, version: versions.Version, changed: DataFrame) -> None:
-        """Add or replace the rows ``changed``, one per key."""
-        if version.number % WHOLE_EVERY == 0:
-            kept = self.before(version).withColumn("version", F.lit(version.number - 1))
-            changed = self._newest(kept.unionByName(changed.withColumn("version", F.lit(version.number))))
-        version.write(self.name, changed.select(*self.schema.names))
+    def write(self, version: versions.Version, changed: DataFrame) -> DataFrame:
+        """Add or replace the rows ``changed``, one per key, and read them back."""
+        changed = changed.select(*self.schema.names)
+        if version.before is None or version.number % WHOLE_EVERY:
+            return version.write(self.name, changed)
+        written = version.write(f"{self.name}_changed", changed)
+        kept = self.before(version).withColumn("version", F.lit(version.number - 1))
+        version.write(self.name, self._newest(kept.unionByName(written.withColumn("version", F.lit(version.number)))))
+        return written
 
     def _rows(self, spark: SparkSession, base: str, last: int | None) -> DataFrame:
         if last is None:

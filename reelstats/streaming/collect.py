@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from reelstats.operators import instants, listing
 from reelstats.schemas import COUNTER_FIELDS, LISTING_PAGE, RAW_FIELDS, STAT_RESPONSE
@@ -63,15 +64,19 @@ def first_lookups(listed: DataFrame, lookups: DataFrame) -> DataFrame:
 def take_in(batch: DataFrame, batch_id: int, output: str) -> None:
     """Bring the records up to date with one micro-batch of :func:`arrivals`."""
     version = versions.Version(batch.sparkSession, output, batch_id)
-    listed = batch.where(F.col("listing").isNotNull()).select(*LISTED.schema.names)
-    lookups = batch.where(F.col("lookup").isNotNull()).select("video_id", "lookup.*")
-    same_videos = lambda rows, others: rows.join(others.select("video_id").distinct(), "video_id", "left_semi")
-    # Old lookups matter to new listings, and old listings to new lookups.
-    earlier = same_videos(LISTED.before(version), lookups).select(*LISTED.schema.names)
-    known = lookups.unionByName(same_videos(LOOKUPS.before(version), listed))
-    changed = version.write("changed", first_lookups(listed.unionByName(earlier), known))
-    LISTED.write(version, changed)
-    LOOKUPS.write(version, lookups.distinct())
+    # Every use of a micro-batch reads and flattens all its files again, so its rows wait on disk.
+    batch = batch.persist(StorageLevel.DISK_ONLY)
+    try:
+        listed = batch.where(F.col("listing").isNotNull()).select(*LISTED.schema.names)
+        lookups = batch.where(F.col("lookup").isNotNull()).select("video_id", "lookup.*")
+        same_videos = lambda rows, others: rows.join(others.select("video_id").distinct(), "video_id", "left_semi")
+        # Old lookups matter to new listings, and old listings to new lookups.
+        earlier = same_videos(LISTED.before(version), lookups).select(*LISTED.schema.names)
+        known = lookups.unionByName(same_videos(LOOKUPS.before(version), listed))
+        changed = LISTED.write(version, first_lookups(listed.unionByName(earlier), known))
+        LOOKUPS.write(version, lookups.distinct())
+    finally:
+        batch.unpersist()
     matched = _records(changed).where(F.col("looked_up_at").isNotNull())
     raw_json.write_raw_json(matched.select(*RAW_FIELDS), common.version_path(f"{output}/raw", batch_id))
     version.commit()

@@ -51,6 +51,18 @@ def multiset(rows) -> list:
     return sorted((tuple(normalize(v) for v in row) for row in rows), key=repr)
 
 
+def counted(df):
+    """``df``, and an accumulator of how many of its rows are read."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), read
+
+
 def duckdb_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

@@ -5,7 +5,10 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
-from reelstats.operators import catalogue
+from pyspark.sql import functions as F
+from support import counted
+
+from reelstats.operators import catalogue, instants
 from reelstats.schemas import LANDED_FILE, LISTING_PAGE, STAT_RESPONSE
 from reelstats.plans import upkeep
 from reelstats.sources import raw_json, recovery
@@ -41,6 +44,32 @@ def test_late_and_missing_lookups(spark, workdir):
         ("a", "4", "0"), ("a", "4", "0"), ("a", "4", "0"), ("a", "5", "0"), ("a", "5", "0"), ("b", "7", "0")]
 
 
+def test_a_batch_is_read_once(spark, workdir):
+    for number in range(2):
+        pages = spark.createDataFrame([page(number, 1, "a", "b")], LISTING_PAGE)
+        lookups = spark.createDataFrame([lookup(number, 3 - number, "a", "5")], STAT_RESPONSE)
+        batch, read = counted(collect.arrivals(pages, lookups))
+        collect.take_in(batch, number, f"{workdir}/out")
+        assert read.value == 3
+    rows = collect.LISTED.current(spark, f"{workdir}/out").collect()
+    assert sorted((r.page, r.video_id, r.lookup and r.lookup.fetched_at.day) for r in rows) == [
+        (0, "a", 2), (0, "b", None), (1, "a", 2), (1, "b", None)]
+
+
+def test_surrounding_lookups_read_lookups_once(spark):
+    day = lambda n: n and datetime(2024, 3, n)
+    asked = [("a", day(2), 1), ("a", day(2), 1), ("a", day(5), 2), ("a", None, 3), (None, day(2), 4), ("b", day(2), 5)]
+    known = [("a", day(3), 30), ("a", day(1), 10), ("b", None, 7), (None, day(2), 8)]
+    lookups, read = counted(spark.createDataFrame(known, "video_id string, fetched_at timestamp, views int"))
+    single = lookups.groupBy("video_id", "fetched_at").agg(F.max("views").alias("views"))
+    found = instants.with_surrounding_lookups(
+        spark.createDataFrame(asked, "video_id string, at timestamp, n int"), single).collect()
+    # Rows without a video or time are left out; a lookup without a time counts as the earliest.
+    assert sorted((r.n, r.before and r.before.views, r.after and r.after.views) for r in found) == [
+        (1, 10, 30), (1, 10, 30), (2, 30, None), (5, 7, None)]
+    assert read.value == len(known)
+
+
 def test_an_array_cut_anywhere_gives_the_objects_before_the_cut():
     objects = ['{"video_id": "a]}", "n": [1, {"x": null}]}', "{}", '{"t": "\\"{", "v": -1.5e3}']
     text = "\n[ " + " ,\n".join(objects) + " ]"
