@@ -28,9 +28,10 @@ class KeyedTable:
         """All rows as of the newest committed version under ``base``."""
         return self._rows(spark, base, common.last_commit(spark, base))
 
-    def before(self, version: versions.Version) -> DataFrame:
-        """All rows as of the last committed version before ``version``."""
-        return self._rows(version.spark, version.base, version.before)
+    def before(self, version: versions.Version, with_replaced: bool = False) -> DataFrame:
+        """All rows as of the last committed version before ``version``. With ``with_replaced``, keys
+        may also have older rows, which spares the shuffle that finds the newest."""
+        return self._rows(version.spark, version.base, version.before, with_replaced)
 
     def write(self, version: versions.Version, changed: DataFrame) -> DataFrame:
         """Add or replace the rows ``changed``, one per key, and read them back."""
@@ -42,13 +43,14 @@ class KeyedTable:
         version.write(self.name, self._newest(kept.unionByName(written.withColumn("version", F.lit(version.number)))))
         return written
 
-    def _rows(self, spark: SparkSession, base: str, last: int | None) -> DataFrame:
+    def _rows(self, spark: SparkSession, base: str, last: int | None, with_replaced: bool = False) -> DataFrame:
         if last is None:
             return spark.createDataFrame([], self.schema)
         path = f"{base}/{self.name}"
         needed = [common.version_path(path, n) for n in range(last - last % WHOLE_EVERY, last + 1)]
         numbered = StructType([*self.schema.fields, StructField("version", LongType())])
-        return self._newest(spark.read.schema(numbered).option("basePath", path).parquet(*needed))
+        rows = spark.read.schema(numbered).option("basePath", path).parquet(*needed)
+        return rows.select(*self.schema.names) if with_replaced else self._newest(rows)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         others = [c for c in self.schema.names if c not in self.keys]

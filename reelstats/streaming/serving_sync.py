@@ -38,15 +38,19 @@ REJECTED = T.StructType([*PROCESSED.fields, T.StructField("violations", T.String
 
 def replaced_records(typed: DataFrame, best: DataFrame) -> DataFrame:
     """Per `day` and video of ``typed``, the best record before (`old`, NULL for a new video) and
-    after (`new`), where they differ. Windows see one row per video and day."""
+    after (`new`), where they differ; `latest` marks each video's last one. The best of a video's
+    rows in ``best`` counts as its record before the first day.
+
+    Windows see one row per video and day besides those of ``best``."""
     daily = typed.groupBy("day", "video_id").agg(F.max(F.struct(*VIDEO_SURVIVOR_ORDER)).alias("new"))
-    earlier = Window.partitionBy("video_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    known = best.select(F.col("video_id").alias("_id"), "best")
-    found = (daily.withColumn("_earlier", F.max("new").over(earlier))
-             .join(known, F.col("video_id").eqNullSafe(F.col("_id")), "left"))
-    return (found.withColumn("old", F.greatest("_earlier", "best"))
-            .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-            .select(*REPLACED.names))
+    known = best.select("video_id", F.col("best").alias("new"), F.lit(True).alias("_known"))
+    line = daily.withColumn("_known", F.lit(False)).unionByName(known, allowMissingColumns=True)
+    days = Window.partitionBy("video_id").orderBy(F.desc("_known"), "day")
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
+    ever = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (line.withColumns({"old": F.max("new").over(earlier), "latest": F.col("new") == F.max("new").over(ever)})
+            .where(~F.col("_known") & (F.col("old").isNull() | (F.col("new") > F.col("old"))))
+            .select(*REPLACED.names, "latest"))
 
 
 def gains(replaced: DataFrame, days: DataFrame) -> DataFrame:
@@ -71,11 +75,10 @@ def take_in(batch: DataFrame, batch_id: int, output: str) -> None:
     records = batch.withColumn("day", F.greatest(ty.utc_day("landed_at"), last_day))
 
     typed = cleaning.type_raw_records(records.select("day", *RAW_FIELDS))
-    replaced = version.write("replaced", replaced_records(typed, BEST.before(version)))
+    replaced = version.write("replaced", replaced_records(typed, BEST.before(version, with_replaced=True)))
     version.write("gains", gains(replaced, records.select("day").distinct()), files=1)
-    found = replaced.groupBy("video_id").agg(F.max("new").alias("best"))
-    BEST.write(version, found)
-    _, rejected = quality.split_valid(_processed(found))
+    best = BEST.write(version, replaced.where("latest").select("video_id", F.col("new").alias("best")))
+    _, rejected = quality.split_valid(_processed(best))
     version.write("rejected", rejected.select(*REJECTED.names))
     version.commit()
 
