refresh_totals: note the days of new records while they are read

Symptom: Each micro-batch of the daily totals read all its records a second time, only to list the days on which they landed.
Evidence: A micro-batch has no plan that Spark could prune, so listing the days decoded all columns of all records again.
Fix: An observation collects the days during the first read. A micro-batch without records, for which Spark gives no observation, lists none.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 801 -> 740 s, shuffle 5.75 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 5.91 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 172 -> 105 MB; at 6 GB of input CPU 2581 -> 2007 s, shuffle 34.72 -> 21.69 GB, spill 0.00 -> 0.00 GB, read 35.29 -> 30.90 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 319 -> 285 MB; with hot keys, at 1 GB of input CPU 845 -> 657 s, shuffle 5.44 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 5.43 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 172 -> 138 MB.

@@ -12,7 +12,7 @@ a replayed batch writes the same again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,11 +72,16 @@ def take_in(batch: DataFrame, batch_id: int, output: str) -> None:
     version = versions.Version(spark, output, batch_id)
     earlier = versions.every(spark, output, "gains", GAINS, before=batch_id)
     last_day = earlier.select(F.max("day")).scalar()
-    records = batch.withColumn("day", F.greatest(ty.utc_day("landed_at"), last_day))
+    # Noted as the records pass by, or all would be read again for their days.
+    seen = Observation()
+    records = batch.withColumn("day", F.greatest(ty.utc_day("landed_at"), last_day)).observe(
+        seen, F.collect_set(F.struct("day")).alias("days"))
 
     typed = cleaning.type_raw_records(records.select("day", *RAW_FIELDS))
     replaced = version.write("replaced", replaced_records(typed, BEST.before(version, with_replaced=True)))
-    version.write("gains", gains(replaced, records.select("day").distinct()), files=1)
+    # Spark drops the observation with the rest of the plan if there are no records.
+    days = spark.createDataFrame([] if batch.isEmpty() else seen.get["days"], "day date")
+    version.write("gains", gains(replaced, days), files=1)
     best = BEST.write(version, replaced.where("latest").select("video_id", F.col("new").alias("best")))
     _, rejected = quality.split_valid(_processed(best))
     version.write("rejected", rejected.select(*REJECTED.names))
